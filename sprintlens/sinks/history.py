@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from sprintlens.config import DEFAULT, SprintParams
 from sprintlens.operators.sessionize import number_sprints, sprint_table
+from sprintlens.plans import sessions
 from sprintlens.session import new_work_dir
 from sprintlens.sources.tables import read_table
 from sprintlens.sources.tracker import typed_samples
@@ -154,3 +155,12 @@ def sprint_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = SprintHistory(spark, new_work_dir(spark, "sprint-history"))
     merge_in_order(history, read_table(spark, data_dir, "recordings"), read_table(spark, data_dir, "tracker_samples"))
     return history.table()
+
+
+# Reference SQL (DuckDB, tables as views under their names): the final table
+# holds the sprints of each recording's current export.
+SPRINT_HISTORY_UPSERT_SQL = (
+    sessions._ALL
+    + """SELECT l.recording_id, s.export_id, s.sprint, s.start_time, s.end_time, s.duration_ms
+FROM sprint_rows s JOIN latest l USING (export_id)"""
+)

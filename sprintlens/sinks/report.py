@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from sprintlens.config import DEFAULT, SprintParams
 from sprintlens.operators.sessionize import long_only, number_sprints, sprint_table, with_is_long
 from sprintlens.plans import presented
-from sprintlens.plans.csv_exports import csv_samples
+from sprintlens.plans import sprints as plan_sprints
+from sprintlens.plans.csv_exports import CSV_SPRINT_REPORT_SQL, csv_samples
 from sprintlens.session import new_work_dir
 from sprintlens.sources import export_lines as el
 from sprintlens.sources.tables import read_table
@@ -149,3 +150,13 @@ def csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report of every raw export, written to a fresh folder under the shared folder."""
     out = new_work_dir(spark, "csv-report")
     return run_csv_report(spark, read_table(spark, data_dir, "export_lines"), out)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the rows the
+# report queries return.
+
+SPRINT_REPORT_SQL = (
+    plan_sprints.SPRINTS_SQL.replace("SELECT * FROM sprint_rows", "")
+    + "SELECT *, duration_ms >= 1000 AS is_long FROM sprint_rows"
+)
+CSV_REPORT_SQL = CSV_SPRINT_REPORT_SQL
