@@ -53,19 +53,19 @@ def presented_time_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_time_speed(common.tracker(spark, data_dir))
 
 
-def present_sprint_samples(numbered: DataFrame) -> DataFrame:
+def present_sprint_samples(numbered: DataFrame, key: str = "export_id") -> DataFrame:
     """The per-sample sprint sheet, rows numbered by sprint, then time.
 
     Row numbers come from a per-sprint count and a running sum over the
     export's sprints, so no task has to order a whole export's samples.
     """
-    counts = numbered.groupBy("export_id", "sprint").agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy(key, "sprint").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "export_id",
+        key,
         "sprint",
         F.coalesce(
             F.sum("_n").over(
-                Window.partitionBy("export_id")
+                Window.partitionBy(key)
                 .orderBy("sprint")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
@@ -74,11 +74,11 @@ def present_sprint_samples(numbered: DataFrame) -> DataFrame:
     )
     within = numbered.withColumn(
         "_r",
-        F.row_number().over(Window.partitionBy("export_id", "sprint").orderBy("ts", "seq")),
+        F.row_number().over(Window.partitionBy(key, "sprint").orderBy("ts", "seq")),
     )
-    rows = within.join(offsets, ["export_id", "sprint"])
+    rows = within.join(offsets, [key, "sprint"])
     return rows.select(
-        "export_id",
+        key,
         (F.col("_offset") + F.col("_r")).cast("long").alias("row_no"),
         format_millis(F.col("ts")).alias("Excel Timestamp"),
         format_fixed3(F.col("speed_kmh")).alias("Speed"),
@@ -92,14 +92,14 @@ def presented_sprint_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_sprint_samples(common.numbered(spark, data_dir))
 
 
-def present_sprints(sprints: DataFrame) -> DataFrame:
+def present_sprints(sprints: DataFrame, key: str = "export_id") -> DataFrame:
     """The sprint summary sheet, rows numbered by end time, then sprint number.
 
     The window orders one export's sprints, at most one per 5 s of session.
     """
-    w = Window.partitionBy("export_id").orderBy("end_time", "sprint")
+    w = Window.partitionBy(key).orderBy("end_time", "sprint")
     return sprints.select(
-        "export_id",
+        key,
         F.row_number().over(w).cast("long").alias("row_no"),
         sprint_label(F.col("sprint")).alias("Sprint"),
         format_millis(F.col("start_time")).alias("Start_time"),
@@ -118,13 +118,19 @@ def presented_long_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_sprints(long_only(common.sprints(spark, data_dir), DEFAULT))
 
 
-def _widths(sheet_df: DataFrame, sheet: str, columns: list[str], exports: DataFrame | None = None) -> DataFrame:
+def _widths(
+    sheet_df: DataFrame,
+    sheet: str,
+    columns: list[str],
+    exports: DataFrame | None = None,
+    key: str = "export_id",
+) -> DataFrame:
     """Per export and column: 2 + the longest text, header included; NULL counts 4."""
-    agg = sheet_df.groupBy("export_id").agg(
+    agg = sheet_df.groupBy(key).agg(
         *[F.max(F.coalesce(F.length(F.col(c)), F.lit(NULL_WIDTH))).alias(f"_w{i}") for i, c in enumerate(columns)]
     )
     if exports is not None:
-        agg = exports.join(agg, "export_id", "left")
+        agg = exports.join(agg, key, "left")
     entries = F.array(
         *[
             F.struct(
@@ -136,9 +142,7 @@ def _widths(sheet_df: DataFrame, sheet: str, columns: list[str], exports: DataFr
             for i, c in enumerate(columns)
         ]
     )
-    return agg.select(
-        "export_id", F.lit(sheet).alias("sheet"), F.inline(entries)
-    )
+    return agg.select(key, F.lit(sheet).alias("sheet"), F.inline(entries))
 
 
 def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:

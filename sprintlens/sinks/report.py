@@ -134,6 +134,9 @@ def build_csv_report(lines: DataFrame, params: SprintParams = DEFAULT) -> dict[s
         "sprint_samples": numbered.select("file_name", "seq", "ts", "speed_kmh", "sprint", "to_next_ms"),
         "sprints": sprints,
         "long_sprints": long_only(sprints, params),
+        "presented_sprint_samples": presented.present_sprint_samples(numbered, "file_name"),
+        "presented_sprints": presented.present_sprints(sprints, "file_name"),
+        "presented_long_sprints": presented.present_sprints(long_only(sprints, params), "file_name"),
         "_shared": numbered,
     }
 
