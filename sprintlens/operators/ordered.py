@@ -21,21 +21,22 @@ def with_previous(
     row of a slice takes the last value of the previous non-empty slice from
     a one-row-per-slice summary, so no task holds a whole key.
     """
-    local = df.withColumn("_b", F.coalesce(bucket, F.lit(0)))
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    # The keys travel as one never-null struct, so missing keys form a group.
+    local = df.withColumn("_key", F.struct(*keys)).withColumn("_b", F.coalesce(bucket, F.lit(0)))
+    w = Window.partitionBy("_key", "_b").orderBy(*order)
     local = local.withColumn("_lprev", F.lag(value).over(w)).withColumn(
         "_lfirst", F.lag(F.lit(1)).over(w).isNull()
     )
     # The order is unique per row; the other columns only make the summary
     # read what the rows read, so both share one shuffle.
-    others = [F.col(c) for c in df.columns if c not in (*keys, *order)]
+    others = [F.col(c) for c in df.columns if c not in order]
     pos = F.struct(*[F.col(c) for c in order], *others)
-    summary = local.groupBy(*keys, "_b").agg(F.max_by(value, pos).alias("_blast"))
-    ws = Window.partitionBy(*keys).orderBy("_b")
-    summary = summary.select(*keys, "_b", F.lag("_blast").over(ws).alias("_bprev")).repartition(
-        *keys, "_b"
+    summary = local.groupBy("_key", "_b").agg(F.max_by(value, pos).alias("_blast"))
+    ws = Window.partitionBy("_key").orderBy("_b")
+    summary = summary.select("_key", "_b", F.lag("_blast").over(ws).alias("_bprev")).repartition(
+        "_key", "_b"
     )
-    joined = local.join(summary, on=[*keys, "_b"], how="inner")
+    joined = local.join(summary, on=["_key", "_b"], how="inner")
     return joined.select(
         *df.columns,
         F.when(F.col("_lfirst"), F.col("_bprev")).otherwise(F.col("_lprev")).alias(out),

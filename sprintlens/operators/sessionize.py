@@ -51,9 +51,15 @@ def number_sprints(fast: DataFrame, keys: list[str], params: SprintParams = DEFA
     """
     gap = F.lit(params.max_gap_ms)
     order, bucket = _order_and_bucket(params)
-    local = fast.withColumn("_ms", epoch_ms(F.col("ts"))).withColumn("_b", bucket)
+    # One struct holds the keys: it is never null and struct equality treats
+    # null fields as equal, so a missing key is a group like any other.
+    local = (
+        fast.withColumn("_key", F.struct(*keys))
+        .withColumn("_ms", epoch_ms(F.col("ts")))
+        .withColumn("_b", bucket)
+    )
 
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    w = Window.partitionBy("_key", "_b").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (
         local.withColumn("_lgap", F.col("_ms") - F.lag("_ms").over(w))
@@ -67,14 +73,14 @@ def number_sprints(fast: DataFrame, keys: list[str], params: SprintParams = DEFA
     # ordering struct never change which row is first or last. They make the
     # summary read the same columns as the per-sample rows, so Spark reuses
     # one shuffle of the samples for both branches instead of two scans.
-    others = [F.col(c) for c in fast.columns if c not in (*keys, "seq", "ts")]
+    others = [F.col(c) for c in fast.columns if c not in ("seq", "ts")]
     pos = F.struct(*order, F.col("ts"), *others)
-    summary = local.groupBy(*keys, "_b").agg(
+    summary = local.groupBy("_key", "_b").agg(
         F.min_by("_ms", pos).alias("_first"),
         F.max_by("_ms", pos).alias("_last"),
         F.sum("_lstart").alias("_nstart"),
     )
-    ws = Window.partitionBy(*keys).orderBy("_b")
+    ws = Window.partitionBy("_key").orderBy("_b")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = (
         summary.withColumn("_bgap", F.col("_first") - F.lag("_last").over(ws))
@@ -83,13 +89,13 @@ def number_sprints(fast: DataFrame, keys: list[str], params: SprintParams = DEFA
         .withColumn("_offset", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
         .withColumn("_next_first", F.lead("_first").over(ws))
         .withColumn("_next_fstart", F.lead("_fstart").over(ws))
-        .select(*keys, "_b", "_bgap", "_fstart", "_offset", "_next_first", "_next_fstart")
+        .select("_key", "_b", "_bgap", "_fstart", "_offset", "_next_first", "_next_fstart")
         # Partitioned like the per-sample rows, so a sort-merge join never
         # moves the large side; adaptive execution broadcasts it when small.
-        .repartition(*keys, "_b")
+        .repartition("_key", "_b")
     )
 
-    joined = local.join(summary, on=[*keys, "_b"], how="inner")
+    joined = local.join(summary, on=["_key", "_b"], how="inner")
     to_next_local = F.when(F.col("_lnext_start") == 1, 0).otherwise(F.col("_lnext") - F.col("_ms"))
     to_next_across = F.when(
         F.col("_next_first").isNull() | (F.col("_next_fstart") == 1), 0

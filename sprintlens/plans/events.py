@@ -99,7 +99,8 @@ fast AS (
     CAST(printf('%.3f', value * 3.6::DOUBLE) AS DOUBLE) AS speed_kmh
   FROM events
 ),
-fast2 AS (SELECT *, epoch_us(ts) // 1000 AS ms FROM fast WHERE speed_kmh >= 25.2::DOUBLE)""",
+fast2 AS (SELECT *, epoch_us(ts) // 1000 AS ms FROM fast
+  WHERE ts IS NOT NULL AND speed_kmh >= 25.2::DOUBLE)""",
         oracle.numbered_cte(keys="user_id", max_gap_ms=21_600_000).replace("FROM fast", "FROM fast2"),
         oracle.sprints_cte(keys="user_id"),
     )
