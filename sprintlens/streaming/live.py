@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,18 +200,22 @@ OPEN_STATE = T.StructType(
 def _open_sprint(max_gap_ms: int, min_kmh: float):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         player, start, last_fast, last = state.get if state.exists else (None, None, None, None)
-        for pdf in batches:
-            pdf = pdf.sort_values("ms", kind="stable")
-            for ms, kmh, pid in zip(pdf["ms"], pdf["speed_kmh"], pdf["player_id"]):
-                if pd.notna(pid):
-                    player = int(pid)
-                if last is None or ms > last:
-                    last = int(ms)
-                if pd.notna(kmh) and kmh >= min_kmh:
-                    if last_fast is None or ms - last_fast > max_gap_ms:
-                        start = int(ms)
-                    if last_fast is None or ms > last_fast:
-                        last_fast = int(ms)
+        pdf = pd.concat(list(batches), ignore_index=True)
+        players = pdf["player_id"].dropna()
+        if len(players):
+            player = int(players.iloc[-1])
+        if len(pdf):
+            top = int(pdf["ms"].max())
+            last = top if last is None else max(last, top)
+        fast = np.sort(pdf.loc[pdf["speed_kmh"] >= min_kmh, "ms"].to_numpy(dtype="int64"))
+        if len(fast):
+            before = -np.inf if last_fast is None else float(last_fast)
+            prev = np.concatenate([[before], fast[:-1].astype("float64")])
+            starts = np.nonzero(fast - prev > max_gap_ms)[0]
+            if len(starts):
+                start = int(fast[starts[-1]])
+            top_fast = int(fast[-1])
+            last_fast = top_fast if last_fast is None else max(last_fast, top_fast)
         state.update((player, start, last_fast, last))
         sprinting = last_fast is not None and last - last_fast <= max_gap_ms
 

@@ -76,3 +76,12 @@ def test_lines_wait_for_their_header(spark, scratch_dir):
     bad = export_ingest.read_quarantine(spark, bad_dir).collect()
     assert [(r.line_no, r.reason) for r in bad] == [(3, "bad_value")]
     assert spark.read.parquet(typed_dir).where(F.col("line_no") == 2).count() == 1
+
+
+def test_open_sprints_per_refresh(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    _land(spark, landing, [(1, 0, 8.0), (1, 100, 8.0), (1, 200, 8.0)])
+    _land(spark, landing, [(1, 6000, 1.0)])
+    snaps = spark.read.parquet(live.run_live_open_sprints(spark, landing, out))
+    got = sorted((r.batch_id, r.sprinting, r.sprint_ms) for r in snaps.collect())
+    assert got == [(0, True, 200), (1, False, None)]
