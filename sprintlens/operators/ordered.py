@@ -41,3 +41,51 @@ def with_previous(
         *df.columns,
         F.when(F.col("_lfirst"), F.col("_bprev")).otherwise(F.col("_lprev")).alias(out),
     )
+
+
+def with_row_number(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    out: str = "row_no",
+) -> DataFrame:
+    """Add ``out``: 1, 2, ... per ``keys`` in ``order``, without one task per key.
+
+    ``bucket`` must not decrease along ``order``. Rows are numbered within
+    each (keys, bucket); a running sum of the slice sizes per key gives each
+    slice its offset.
+    """
+    local = df.withColumn("_key", F.struct(*keys)).withColumn("_b", F.coalesce(bucket, F.lit(0)))
+    w = Window.partitionBy("_key", "_b").orderBy(*order)
+    local = local.withColumn("_r", F.row_number().over(w))
+    sizes = local.groupBy("_key", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    ws = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_key", "_b", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset")
+    ).repartition("_key", "_b")
+    joined = local.join(offsets, on=["_key", "_b"], how="inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_r")).cast("long").alias(out))
+
+
+def top_k(
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    k: int,
+    spread: str,
+    salt_buckets: int = 64,
+    out: str = "rank",
+) -> DataFrame:
+    """The first ``k`` rows per ``key`` in ``order``, ranked 1..k.
+
+    Candidates are first cut to k per (key, hash of ``spread`` into
+    ``salt_buckets``), so a key with very many rows is ranked from at most
+    ``k * salt_buckets`` candidates in its final step.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salt_buckets)))
+    first = Window.partitionBy(key, "_salt").orderBy(*order)
+    cut = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
+    final = Window.partitionBy(key).orderBy(*order)
+    ranked = cut.withColumn(out, F.row_number().over(final)).where(F.col(out) <= k)
+    return ranked.drop("_salt", "_r")

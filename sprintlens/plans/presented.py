@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sprintlens.config import DEFAULT
 from sprintlens.functions import (
+    epoch_ms,
     format_fixed3,
     format_millis,
     millis_text,
@@ -20,6 +21,7 @@ from sprintlens.functions import (
     serial_to_timestamp,
     sprint_label,
 )
+from sprintlens.operators.ordered import with_row_number
 from sprintlens.operators.sessionize import long_only
 from sprintlens.plans import common, oracle
 from sprintlens.sources.tracker import dedupe_samples
@@ -53,33 +55,22 @@ def presented_time_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_time_speed(common.tracker(spark, data_dir))
 
 
-def present_sprint_samples(numbered: DataFrame, key: str = "export_id") -> DataFrame:
+def present_sprint_samples(
+    numbered: DataFrame, key: str = "export_id", bucket_ms: int = DEFAULT.bucket_ms
+) -> DataFrame:
     """The per-sample sprint sheet, rows numbered by sprint, then time.
 
-    Row numbers come from a per-sprint count and a running sum over the
-    export's sprints, so no task has to order a whole export's samples.
+    Sprint numbers rise with time, so the row number is the sample's rank in
+    (time, seq) order; it is computed per time slice with slice offsets, so
+    no task has to order a whole export or a whole sprint.
     """
-    counts = numbered.groupBy(key, "sprint").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        key,
-        "sprint",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(key)
-                .orderBy("sprint")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = numbered.withColumn(
-        "_r",
-        F.row_number().over(Window.partitionBy(key, "sprint").orderBy("ts", "seq")),
+    ms = epoch_ms(F.col("ts"))
+    rows = with_row_number(
+        numbered.withColumn("_ms", ms), [key], ["_ms", "seq"], F.floor(F.col("_ms") / F.lit(bucket_ms))
     )
-    rows = within.join(offsets, [key, "sprint"])
     return rows.select(
         key,
-        (F.col("_offset") + F.col("_r")).cast("long").alias("row_no"),
+        "row_no",
         format_millis(F.col("ts")).alias("Excel Timestamp"),
         format_fixed3(F.col("speed_kmh")).alias("Speed"),
         sprint_label(F.col("sprint")).alias("Sprint"),

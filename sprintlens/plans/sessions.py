@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sprintlens.config import DEFAULT
 from sprintlens.functions import clean_name, epoch_ms, normalise_session_kind
+from sprintlens.operators.ordered import top_k
 from sprintlens.plans import common, oracle
 from sprintlens.sources.tables import read_table
 from sprintlens.sources.tracker import typed_samples
@@ -156,8 +157,9 @@ def squad_weekly_sprint_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_long_sprints_per_player(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each player's k longest sprints of the season across current exports.
 
-    The top k are taken per export first, so the per-player ranking sees at
-    most k rows per session however many sprints a player has.
+    Candidates are cut to k per player and salt of the export id first, so a
+    player with a very large share of all sessions is still ranked in
+    parallel.
     """
     cur = current_sessions(spark, data_dir).where(F.col("player_id").isNotNull())
     s = common.sprints(spark, data_dir).join(cur.select("export_id", "player_id"), "export_id")
@@ -167,12 +169,7 @@ def top_long_sprints_per_player(spark: SparkSession, data_dir: str, k: int = TOP
         F.col("export_id").asc(),
         F.col("sprint").asc(),
     ]
-    per_export = s.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("export_id").orderBy(*order))
-    ).where(F.col("_r") <= k)
-    ranked = per_export.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("player_id").orderBy(*order))
-    ).where(F.col("rank") <= k)
+    ranked = top_k(s, "player_id", order, k, spread="export_id")
     return ranked.select(
         "player_id",
         F.col("rank").cast("int").alias("rank"),

@@ -9,17 +9,19 @@ values to its own header by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlens.operators.ordered import with_row_number
+
 
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name, line_no, line`` for every line of the given CSV files.
 
     ``file_name`` is the file's base name. Lines are numbered from 1 in file
-    order: by the byte offset of the split that read them, then by their
-    position within the split. Numbering orders one file's lines, so a task
-    holds at most one file.
+    order: within each split of a file by their read position, then offset
+    by the line counts of the file's earlier splits, so a large file is
+    numbered by many tasks.
     """
     text = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -27,9 +29,9 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("_path").orderBy("_block", "_pos")
-    return text.select(
+    numbered = with_row_number(text, ["_path"], ["_pos"], F.col("_block"), out="line_no")
+    return numbered.select(
         F.url_decode(F.element_at(F.split(F.col("_path"), "/"), -1)).alias("file_name"),
-        F.row_number().over(w).cast("long").alias("line_no"),
+        "line_no",
         "line",
     )

@@ -49,3 +49,27 @@ def test_files_without_time_or_speed_get_no_sprints(spark):
     flags = {r.file_name: r.complete for r in t["files"].collect()}
     assert flags == {"fast.csv": True, "lower.csv": False}
     assert t["time_speed"].where("file_name = 'lower.csv'").count() == 2
+
+
+def test_line_numbers_across_file_splits(spark, scratch_dir):
+    import os
+
+    from sprintlens.sources.csv_files import read_export_files
+
+    path = os.path.join(scratch_dir, "long export.csv")
+    with open(path, "w") as fh:
+        fh.write("Excel Timestamp,Speed\n")
+        for i in range(2, 6001):
+            fh.write(f"{45292 + i / 864000:.10f},{i % 9}.0\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 4
+        rows = read_export_files(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_no = {r.line_no: r.line for r in rows}
+    assert sorted(by_no) == list(range(1, 6001))
+    assert by_no[1] == "Excel Timestamp,Speed"
+    assert all(by_no[i].endswith(f",{i % 9}.0") for i in range(2, 6001))
+    assert {r.file_name for r in rows} == {"long export.csv"}
