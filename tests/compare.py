@@ -28,33 +28,42 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
-def rows_of_spark(df, digits: int = 6):
-    return sorted(
-        (tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr
-    )
+def _sort_key(row):
+    """Order rows by their values, floats coarsened so tiny differences do not reorder."""
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
 
 
-def rows_of_sql(con, sql: str, digits: int = 6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same(df, con, sql: str, digits: int = 6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
+
+
+def rows_of_sql(con, sql: str):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def assert_same(df, con, sql: str):
+    got = rows_of_spark(df)
+    want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: {a} != {b}"
+        assert _close(a, b), f"first difference: {a} != {b}"
