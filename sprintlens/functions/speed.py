@@ -19,6 +19,22 @@ def mps_to_kmh(c: Column) -> Column:
     return c * F.lit(3.6)
 
 
+def _round3_finite(x: Column) -> Column:
+    """Exact half-to-even rounding to 3 decimals of a non-NaN double."""
+    p = x * F.lit(1000.0)
+    s = x * F.lit(_SPLIT)
+    hi = s - (s - x)
+    err = (hi * F.lit(1000.0) - p) + (x - hi) * F.lit(1000.0)
+    # p lies exactly on a half only when its fraction is 0.5; then the sign
+    # of the exact error says which way the true value lies, and a quarter
+    # step that way makes rint round correctly. Elsewhere rint(p) is exact.
+    nudge = F.signum(err) * F.when(F.pmod(p, F.lit(1.0)) == F.lit(0.5), F.lit(0.25)).otherwise(
+        F.lit(0.0)
+    )
+    # Infinities give NaN on the way; nanvl returns them unchanged.
+    return F.nanvl(F.rint(p + nudge) / F.lit(1000.0), x)
+
+
 def round3(c: Column) -> Column:
     """Round to 3 decimals, half to even, on the exact binary value.
 
@@ -26,29 +42,14 @@ def round3(c: Column) -> Column:
     ``round`` and ``bround`` first multiply by 1000 in floating point, which
     can move a value onto or off a tie. Here the rounding error of
     ``x * 1000`` is recovered exactly (Dekker's product), and a product that
-    lands on ``.5`` is resolved by the sign of that error. Values too large
-    for the product to carry decimals are returned unchanged.
+    lands on ``.5`` is resolved by the sign of that error. NaN becomes NULL.
     """
-    x = nan_to_null(c)
-    small = F.when(F.abs(x) < F.lit(1e12), x)
-    p = small * F.lit(1000.0)
-    s = small * F.lit(_SPLIT)
-    hi = s - (s - small)
-    lo = small - hi
-    err = (hi * F.lit(1000.0) - p) + lo * F.lit(1000.0)
-    fl = F.floor(p).cast("double")
-    half = (p - fl) == F.lit(0.5)
-    rounded = (
-        F.when(half & (err > 0), fl + F.lit(1.0))
-        .when(half & (err < 0), fl)
-        .otherwise(F.rint(p))
-    )
-    return F.coalesce(rounded / F.lit(1000.0), x)
+    return F.when(~F.isnan(c), _round3_finite(c))
 
 
 def speed_kmh(speed_mps: Column) -> Column:
     """The sprint speed: m/s times 3.6, rounded as ``%.3f`` does; NaN is NULL."""
-    return round3(mps_to_kmh(nan_to_null(speed_mps)))
+    return F.when(~F.isnan(speed_mps), _round3_finite(mps_to_kmh(speed_mps)))
 
 
 def format_fixed3(c: Column, missing: str | None = "nan") -> Column:
@@ -58,7 +59,7 @@ def format_fixed3(c: Column, missing: str | None = "nan") -> Column:
     a NaN); infinities print as ``inf`` and ``-inf``.
     """
     r = round3(c)
-    text = r.try_cast("decimal(38,3)").cast("string")
+    text = F.when(F.abs(r) < F.lit(1e30), r).try_cast("decimal(38,3)").cast("string")
     neg_zero = (r == F.lit(0.0)) & r.cast("string").startswith("-")
     text = F.when(neg_zero, F.lit("-0.000")).otherwise(text)
     out = (

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sprintlens.functions.speed import nan_to_null
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 DAY_MS = 86_400_000
@@ -53,20 +52,25 @@ def serial_to_epoch_ms(serial: Column, rounding: str = "truncate") -> Column:
     """
     if rounding not in ("truncate", "nearest"):
         raise ValueError(f"unknown rounding {rounding!r}")
-    x = nan_to_null(serial)
+    x = serial
     day = F.floor(x)
     frac = x - day.cast("double")
     p = frac * F.lit(_DAY_ODD)
     s = frac * F.lit(_SPLIT)
     hi = s - (s - frac)
-    lo = frac - hi
-    err = (hi * F.lit(_DAY_ODD) - p) + lo * F.lit(_DAY_ODD)
+    err = (hi * F.lit(_DAY_ODD) - p) + (frac - hi) * F.lit(_DAY_ODD)
     scaled = p * F.lit(_DAY_POW2)
     if rounding == "nearest":
         scaled = scaled + F.lit(0.5)
-    whole = F.floor(scaled)
-    whole = whole - F.when((whole.cast("double") == scaled) & (err < 0), 1).otherwise(0)
-    return (day - F.lit(SERIAL_OF_1970)) * F.lit(DAY_MS) + whole
+    # The product can only be one step too high when it lands exactly on a
+    # whole millisecond; a negative exact error then means the true value
+    # lies just below it, and a quarter step down makes floor exact.
+    step = F.when((F.pmod(scaled, F.lit(1.0)) == F.lit(0.0)) & (err < 0), F.lit(0.25)).otherwise(
+        F.lit(0.0)
+    )
+    ms = (day - F.lit(SERIAL_OF_1970)) * F.lit(DAY_MS) + F.floor(scaled - step)
+    # Only finite serials within the calendar are converted; NaN is NULL.
+    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(3e6)), ms)
 
 
 def serial_to_timestamp(serial: Column, rounding: str = "truncate") -> Column:
