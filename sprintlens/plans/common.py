@@ -27,14 +27,22 @@ def fast(spark: SparkSession, data_dir: str, params: SprintParams = DEFAULT) ->
     return typed_samples(tracker(spark, data_dir), params, fast_only=True)
 
 
-def numbered(spark: SparkSession, data_dir: str, params: SprintParams = DEFAULT) -> DataFrame:
-    """Fast samples with gap_ms, sprint and to_next_ms."""
-    return number_sprints(fast(spark, data_dir, params), KEY, params)
+def numbered(
+    spark: SparkSession, data_dir: str, params: SprintParams = DEFAULT, with_speed: bool = True
+) -> DataFrame:
+    """Fast samples with gap_ms, sprint and to_next_ms.
+
+    Pass ``with_speed=False`` when speed_kmh is not used afterwards: the
+    numbering shares one shuffle between its two branches only when every
+    column it is given is used downstream.
+    """
+    cols = [*KEY, "seq", "ts"] + (["speed_kmh"] if with_speed else [])
+    return number_sprints(fast(spark, data_dir, params).select(*cols), KEY, params)
 
 
 def sprints(spark: SparkSession, data_dir: str, params: SprintParams = DEFAULT) -> DataFrame:
     """export_id, sprint, start_time, end_time, duration_ms."""
-    return sprint_table(numbered(spark, data_dir, params), KEY, params)
+    return sprint_table(numbered(spark, data_dir, params, with_speed=False), KEY, params)
 
 
 def export_totals(sprint_rows: DataFrame, params: SprintParams = DEFAULT) -> DataFrame:

@@ -47,7 +47,9 @@ def csv_samples(typed: DataFrame, params: SprintParams = DEFAULT) -> DataFrame:
 def csv_sprints(typed: DataFrame, params: SprintParams = DEFAULT) -> DataFrame:
     """Sprints per file from typed CSV rows, with is_long."""
     s = csv_samples(typed, params)
-    fast = s.where(F.col("ts").isNotNull() & (F.col("speed_kmh") >= F.lit(params.min_kmh)))
+    fast = s.where(F.col("ts").isNotNull() & (F.col("speed_kmh") >= F.lit(params.min_kmh))).select(
+        "file_name", "seq", "ts"
+    )
     keys = ["file_name"]
     return with_is_long(sprint_table(number_sprints(fast, keys, params), keys, params), params)
 

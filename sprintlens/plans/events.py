@@ -23,10 +23,10 @@ SPEED_DIVISOR = 25.0
 USER_PARAMS = DEFAULT.with_(max_gap_ms=21_600_000, min_ms=3_600_000, bucket_ms=86_400_000)
 
 
-def _fast(samples: DataFrame, params: SprintParams) -> DataFrame:
+def _fast(samples: DataFrame, params: SprintParams, key: str) -> DataFrame:
     return samples.where(
         F.col("ts").isNotNull() & (F.col("speed_kmh") >= F.lit(params.min_kmh))
-    )
+    ).select(key, "seq", "ts")
 
 
 def event_trace(events: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def event_trace_long_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long sprints (at least 1 s) of the 10 Hz stand-in trace, per recording."""
     trace = event_trace(read_table(spark, data_dir, "events"))
     keys = ["recording_id"]
-    sprints = sprint_table(number_sprints(_fast(trace, DEFAULT), keys, DEFAULT), keys, DEFAULT)
+    sprints = sprint_table(number_sprints(_fast(trace, DEFAULT, "recording_id"), keys, DEFAULT), keys, DEFAULT)
     return sprints.where(F.col("duration_ms") >= F.lit(DEFAULT.min_ms))
 
 
@@ -69,7 +69,7 @@ def event_user_sprints(
     """Sprints per user with a 6 h gap limit; long means at least 1 h."""
     trace = user_trace(read_table(spark, data_dir, "events"))
     keys = ["user_id"]
-    sprints = sprint_table(number_sprints(_fast(trace, params), keys, params), keys, params)
+    sprints = sprint_table(number_sprints(_fast(trace, params, "user_id"), keys, params), keys, params)
     return with_is_long(sprints, params)
 
 

@@ -37,8 +37,8 @@ def live_wall_clock(live: DataFrame) -> DataFrame:
 def live_sprints_batch(live: DataFrame, params: SprintParams = DEFAULT) -> DataFrame:
     """Sprints of the live feed per recording, with wall-clock times."""
     s = live_wall_clock(live)
-    fast = s.where(F.col("speed_kmh") >= F.lit(params.min_kmh)).withColumn(
-        "seq", epoch_ms(F.col("ts"))
+    fast = s.where(F.col("speed_kmh") >= F.lit(params.min_kmh)).select(
+        "recording_id", epoch_ms(F.col("ts")).alias("seq"), "ts"
     )
     keys = ["recording_id"]
     return sprint_table(number_sprints(fast, keys, params), keys, params)

@@ -22,7 +22,7 @@ from sprintlens.functions import (
     sprint_label,
 )
 from sprintlens.operators.ordered import with_row_number
-from sprintlens.operators.sessionize import long_only
+from sprintlens.operators.sessionize import long_only, sprint_table
 from sprintlens.plans import common, oracle
 from sprintlens.sources.tracker import dedupe_samples
 
@@ -140,7 +140,7 @@ def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display width of every presented sheet column, per export."""
     tracker = common.tracker(spark, data_dir)
     numbered = common.numbered(spark, data_dir)
-    sprints = common.sprints(spark, data_dir)
+    sprints = sprint_table(numbered, common.KEY)
     with_sprints = sprints.select("export_id").distinct()
     parts = [
         _widths(present_time_speed(tracker), *SHEETS["time_speed"]),

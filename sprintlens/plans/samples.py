@@ -32,7 +32,7 @@ def fast_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fast sample with the time since the previous fast sample of its export."""
-    return common.numbered(spark, data_dir).select("export_id", "seq", "ts", "gap_ms")
+    return common.numbered(spark, data_dir, with_speed=False).select("export_id", "seq", "ts", "gap_ms")
 
 
 def sprint_samples(

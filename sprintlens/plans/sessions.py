@@ -39,14 +39,21 @@ def typed_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "recordings").where(F.col("delivery") == "typed")
 
 
-def latest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current typed export of each recorded session."""
+SESSION_COLUMNS = ("export_id", "exported_at", "player_id", "session_date", "session_kind")
+
+
+def _current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One aggregate over typed recordings: each session's current export row."""
     rec = typed_recordings(spark, data_dir)
-    best = rec.groupBy("recording_id").agg(
-        F.max_by(F.struct("export_id", "exported_at"), _rank_key()).alias("_cur"),
+    return rec.groupBy("recording_id").agg(
+        F.max_by(F.struct(*SESSION_COLUMNS), _rank_key()).alias("_cur"),
         F.count(F.lit(1)).alias("n_exports"),
     )
-    return best.select(
+
+
+def latest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current typed export of each recorded session."""
+    return _current_rows(spark, data_dir).select(
         "recording_id",
         F.col("_cur.export_id").alias("export_id"),
         F.col("_cur.exported_at").alias("exported_at"),
@@ -55,10 +62,10 @@ def latest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current exports with their recordings row."""
-    cur = latest_exports(spark, data_dir).select("export_id")
-    rec = typed_recordings(spark, data_dir)
-    return rec.join(cur, "export_id", "inner")
+    """Current exports with their session columns, from a single pass over recordings."""
+    return _current_rows(spark, data_dir).select(
+        "recording_id", *[F.col(f"_cur.{c}").alias(c) for c in SESSION_COLUMNS]
+    )
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:

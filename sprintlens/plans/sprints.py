@@ -66,8 +66,11 @@ def sprint_threshold_sweep(
     raw = common.tracker(spark, data_dir)
     fast = typed_samples(raw, params, fast_only=True)
     levels = F.array(*[F.lit(float(t)) for t in thresholds])
-    per_level = fast.withColumn(
-        "min_kmh", F.explode(F.filter(levels, lambda t: F.col("speed_kmh") >= t))
+    per_level = fast.select(
+        "export_id",
+        "seq",
+        "ts",
+        F.explode(F.filter(levels, lambda t: F.col("speed_kmh") >= t)).alias("min_kmh"),
     )
     keys = ["export_id", "min_kmh"]
     numbered = number_sprints(per_level, keys, params)

@@ -120,7 +120,7 @@ class SprintHistory:
         stored = self.table().join(kept, ["recording_id", "export_id"], "left_semi")
         samples = typed_samples(
             tracker.join(fresh.select("export_id"), "export_id", "left_semi"), self.params, fast_only=True
-        )
+        ).select("export_id", "seq", "ts")
         new_sprints = sprint_table(number_sprints(samples, ["export_id"], self.params), ["export_id"], self.params)
         new_sprints = new_sprints.join(fresh, "export_id").select(*SPRINTS_SCHEMA.fieldNames())
         stored.unionByName(new_sprints).write.parquet(os.path.join(new_dir, "sprints"))

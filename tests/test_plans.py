@@ -43,3 +43,12 @@ def test_samples_are_scanned_and_shuffled_once(spark):
 def test_windows_are_partitioned(spark):
     plan = _formatted(samples.sprint_samples(spark, data_dir("0.001")))
     assert "SinglePartition" not in plan
+
+
+def test_session_reports_scan_each_table_once(spark):
+    d = data_dir("0.001")
+    plan = _executed(sessions.player_season_report(spark, d))
+    for table in ("players", "recordings", "tracker_samples"):
+        assert plan.count(f"{table}.parquet") == 1, table
+    plan = _executed(sprints.sprints(spark, d))
+    assert plan.count("FileScan parquet") == 1
