@@ -50,8 +50,12 @@ def _trim(c: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeats are copies of one line."""
-    return lines.groupBy("file_name", "line_no").agg(F.first("line").alias("line"))
+    """One row per (file_name, line_no); repeats are copies of one line.
+
+    A line without a file name belongs to no file and is left out.
+    """
+    named = lines.where(F.col("file_name").isNotNull())
+    return named.groupBy("file_name", "line_no").agg(F.first("line").alias("line"))
 
 
 def header_names(line: Column) -> Column:
@@ -61,15 +65,29 @@ def header_names(line: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """``file_name, columns`` from line 1 of each file."""
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name", header_names(F.col("line")).alias("columns")
+    """``file_name, columns`` from line 1 of each file.
+
+    Taken with a conditional aggregate rather than a filter, so it reads the
+    same de-duplicated lines as the data lines and both share one scan.
+    """
+    first_line = F.first(F.when(F.col("line_no") == 1, F.col("line")), ignorenulls=True)
+    return (
+        lines.groupBy("file_name")
+        .agg(first_line.alias("_header"))
+        .where(F.col("_header").isNotNull())
+        .select("file_name", header_names(F.col("_header")).alias("columns"))
     )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines after the header that are not empty or blank."""
-    return lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(BLANK_PATTERN))
+    """Lines after the header that are not empty or blank.
+
+    The ``line`` test in the first condition never keeps a row (every line
+    has text) but keeps Spark from pushing the line-number filter below the
+    de-duplication, which would read the lines a second time.
+    """
+    after_header = (F.col("line_no") > 1) | F.col("line").isNull()
+    return lines.where(after_header & ~F.col("line").rlike(BLANK_PATTERN))
 
 
 def _is_missing(f: Column) -> Column:
