@@ -23,7 +23,7 @@ from sprintlens.streaming.live import SAMPLE_KEYS
 
 def live_wall_clock(live: DataFrame) -> DataFrame:
     """Distinct live samples with ``ts`` as a UTC wall-clock TIMESTAMP_NTZ."""
-    instant_ms = F.timestamp_diff("MILLISECOND", F.lit(0).cast("timestamp"), F.col("ts"))
+    instant_ms = F.unix_millis(F.col("ts"))
     return (
         live.dropDuplicates(SAMPLE_KEYS)
         .select(

@@ -63,7 +63,9 @@ def live_sprint_stream(
         "recording_id",
         "start_time",
         "end_time",
-        F.timestamp_diff("MILLISECOND", F.col("start_time"), F.col("end_time")).alias("duration_ms"),
+        # Instants are differenced in epoch milliseconds; a zoned difference
+        # would follow the session's daylight-saving shifts.
+        (F.unix_millis(F.col("end_time")) - F.unix_millis(F.col("start_time"))).alias("duration_ms"),
     ).where(F.col("recording_id") != F.lit(END_OF_FEED_ID))
 
 
@@ -246,7 +248,7 @@ def live_open_sprint_stream(samples: DataFrame, params: SprintParams = DEFAULT)
     s = samples.where(F.col("recording_id") != F.lit(END_OF_FEED_ID)).select(
         "recording_id",
         "player_id",
-        F.timestamp_diff("MILLISECOND", F.lit(0).cast("timestamp"), F.col("ts")).alias("ms"),
+        F.unix_millis(F.col("ts")).alias("ms"),
         speed_kmh(F.col("speed")).alias("speed_kmh"),
     )
     return s.groupBy("recording_id").applyInPandasWithState(
