@@ -26,6 +26,7 @@ from sprintlens.sources import export_lines as el
 from sprintlens.sources.tables import read_table
 from sprintlens.sources.tracker import typed_samples
 
+MAX_RECORDS_PER_FILE = 5_000_000
 TABLES = ("raw", "time_speed", "sprint_samples", "sprints", "long_sprints")
 TEXT_TABLES = ("presented_time_speed", "presented_sprint_samples", "presented_sprints", "presented_long_sprints")
 
@@ -80,9 +81,14 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, partition_by: str =
             if name.startswith("_"):
                 continue
             path = os.path.join(out_dir, name)
+            # Rows of one partition value go to one task, so each partition
+            # folder gets one file rather than one per task; very large
+            # partitions are still split into files of bounded size.
             writer = (
-                df.write.mode("overwrite")
+                df.repartition(partition_by)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
+                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
                 .partitionBy(partition_by)
             )
             if name.startswith("presented_"):
