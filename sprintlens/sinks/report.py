@@ -34,8 +34,8 @@ TEXT_TABLES = ("presented_time_speed", "presented_sprint_samples", "presented_sp
 def build_report(tracker: DataFrame, params: SprintParams = DEFAULT) -> dict[str, DataFrame]:
     """All report tables of typed exports, keyed by ``export_id``.
 
-    The numbered fast samples feed both the per-sample and per-sprint
-    tables; ``write_report`` keeps them on local disk while writing.
+    The de-duplicated samples and the numbered fast samples feed several
+    tables each; ``write_report`` keeps them on local disk while writing.
     """
     key = ["export_id"]
     samples = typed_samples(tracker, params)
@@ -60,7 +60,7 @@ def build_report(tracker: DataFrame, params: SprintParams = DEFAULT) -> dict[str
         "presented_sprint_samples": presented.present_sprint_samples(numbered),
         "presented_sprints": presented.present_sprints(sprints),
         "presented_long_sprints": presented.present_sprints(long_only(sprints, params)),
-        "_shared": numbered,
+        "_shared": [samples, numbered],
     }
 
 
@@ -72,9 +72,9 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, partition_by: str =
     replaced. ``partition_by`` may name a coarser column that every run
     covers completely, to keep the folder count down on large archives.
     """
-    shared = tables.get("_shared")
-    if shared is not None:
-        shared.persist(StorageLevel.DISK_ONLY)
+    shared = tables.get("_shared", [])
+    for df in shared:
+        df.persist(StorageLevel.DISK_ONLY)
     paths = {}
     try:
         for name, df in tables.items():
@@ -97,8 +97,8 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, partition_by: str =
                 writer.parquet(path)
             paths[name] = path
     finally:
-        if shared is not None:
-            shared.unpersist()
+        for df in shared:
+            df.unpersist()
     return paths
 
 
@@ -143,7 +143,7 @@ def build_csv_report(lines: DataFrame, params: SprintParams = DEFAULT) -> dict[s
         "presented_sprint_samples": presented.present_sprint_samples(numbered, "file_name"),
         "presented_sprints": presented.present_sprints(sprints, "file_name"),
         "presented_long_sprints": presented.present_sprints(long_only(sprints, params), "file_name"),
-        "_shared": numbered,
+        "_shared": [typed, numbered],
     }
 
 
