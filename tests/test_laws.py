@@ -65,3 +65,16 @@ def test_threshold_sweep_laws(spark):
     for (export, t), r in sweep.items():
         if t == 25.2:
             assert (r.n_sprints, r.n_long) == base.get(export, (0, 0))
+
+
+def test_partition_count_does_not_change_results(spark):
+    d = data_dir("0.001")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = rows_of_spark(samples.sprint_samples(spark, d))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = rows_of_spark(samples.sprint_samples(spark, d))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert one == many
