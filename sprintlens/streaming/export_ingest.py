@@ -1,9 +1,9 @@
 """Continuous ingest of raw export lines into the typed sample table.
 
 Lines arrive in any order and may be delivered twice. Repeats are dropped
-by (file_name, line_no); data lines wait in the state of a stream-stream
-join until their file's header line arrives, so every line is parsed with
-its own header. Each micro-batch is parsed with the same column
+by (file_name, line_no); data lines that arrive before their file's header
+wait in per-file state until it does, so every line is parsed with its own
+header, and the state of a file shrinks to its header once it has arrived. Each micro-batch is parsed with the same column
 expressions as the batch ingest and written to its own folder, which a
 re-run of that batch after a restart overwrites; the checkpoint records
 which batches are done.
@@ -11,23 +11,72 @@ which batches are done.
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from sprintlens.sources import export_lines as el
 from sprintlens.streaming.sources import LINES_SCHEMA, checkpoint_path, folder_stream
 
 
+PAIRED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("header", T.StringType()),
+    ]
+)
+# Per file: its header once seen, and the data lines still waiting for it.
+PAIR_STATE = T.StructType(
+    [T.StructField("header", T.StringType()), T.StructField("pending", T.StringType())]
+)
+
+
+def _pair_with_header(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    header, pending = state.get if state.exists else (None, "[]")
+    rows = pd.concat(list(batches), ignore_index=True)
+    heads = rows.loc[rows["line_no"] == 1, "line"]
+    if header is None and len(heads):
+        header = heads.iloc[0]
+    data = rows.loc[rows["line_no"] > 1, ["line_no", "line"]]
+    waiting = pd.DataFrame(json.loads(pending), columns=["line_no", "line"])
+    data = pd.concat([waiting, data], ignore_index=True)
+    if header is None:
+        state.update((None, json.dumps(data.values.tolist())))
+        return
+    state.update((header, "[]"))
+    if len(data):
+        yield pd.DataFrame(
+            {
+                "file_name": key[0],
+                "line_no": data["line_no"].astype("int64"),
+                "line": data["line"],
+                "header": header,
+            }
+        )
+
+
 def paired_lines(lines: DataFrame) -> DataFrame:
-    """Data lines joined with their file's header names (append mode)."""
+    """Data lines with their file's header line (append mode).
+
+    State per file is its header and the data lines that arrived before it;
+    once the header is known, later lines pass straight through.
+    """
     distinct = lines.dropDuplicates(["file_name", "line_no"])
-    heads = distinct.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_hfile"), el.header_names(F.col("line")).alias("columns")
+    is_header = F.col("line_no") == 1
+    is_data = (F.col("line_no") > 1) & ~F.col("line").rlike(el.BLANK_PATTERN)
+    wanted = distinct.where(is_header | is_data)
+    paired = wanted.groupBy("file_name").applyInPandasWithState(
+        _pair_with_header, PAIRED_SCHEMA, PAIR_STATE, "append", "NoTimeout"
     )
-    data = el.data_lines(distinct)
-    return data.join(heads, F.col("file_name") == F.col("_hfile"), "inner").drop("_hfile")
+    return paired.withColumn("columns", el.header_names(F.col("header"))).drop("header")
 
 
 def _write(typed_dir: str, bad_dir: str):
