@@ -95,7 +95,8 @@ def sprint_threshold_sweep(
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries above.
-def _sprints_sql(order: str = "ms, seq", rounding: str = "truncate") -> str:
+def sprint_ctes_sql(order: str = "ms, seq", rounding: str = "truncate") -> str:
+    """CTEs ending in ``numbered`` and ``sprint_rows`` for the typed exports."""
     return oracle.with_ctes(
         oracle.samples_cte(rounding),
         oracle.fast_cte(),
@@ -104,23 +105,23 @@ def _sprints_sql(order: str = "ms, seq", rounding: str = "truncate") -> str:
     )
 
 
-SPRINTS_SQL = _sprints_sql() + "SELECT * FROM sprint_rows"
+SPRINTS_SQL = sprint_ctes_sql() + "SELECT * FROM sprint_rows"
 
-LONG_SPRINTS_SQL = _sprints_sql() + "SELECT * FROM sprint_rows WHERE duration_ms >= 1000"
+LONG_SPRINTS_SQL = sprint_ctes_sql() + "SELECT * FROM sprint_rows WHERE duration_ms >= 1000"
 
-SPRINTS_FILE_ORDER_SQL = _sprints_sql(order="seq") + "SELECT * FROM sprint_rows"
+SPRINTS_FILE_ORDER_SQL = sprint_ctes_sql(order="seq") + "SELECT * FROM sprint_rows"
 
-SPRINTS_NEAREST_MS_SQL = _sprints_sql(rounding="nearest") + "SELECT * FROM sprint_rows"
+SPRINTS_NEAREST_MS_SQL = sprint_ctes_sql(rounding="nearest") + "SELECT * FROM sprint_rows"
 
 SPRINT_PEAK_SPEED_SQL = (
-    _sprints_sql()
+    sprint_ctes_sql()
     + """SELECT export_id, sprint, CAST(count(*) AS BIGINT) AS n_samples,
   max(speed_kmh) AS peak_kmh, avg(speed_kmh) AS mean_kmh
 FROM numbered GROUP BY export_id, sprint"""
 )
 
 SPRINT_RECOVERY_GAPS_SQL = (
-    _sprints_sql()
+    sprint_ctes_sql()
     + """SELECT a.export_id, a.sprint,
   CAST(epoch_us(b.start_time) // 1000 - epoch_us(a.end_time) // 1000 AS BIGINT) AS recovery_ms
 FROM sprint_rows a JOIN sprint_rows b

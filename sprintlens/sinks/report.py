@@ -165,7 +165,6 @@ def csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # report queries return.
 
 SPRINT_REPORT_SQL = (
-    plan_sprints.SPRINTS_SQL.replace("SELECT * FROM sprint_rows", "")
-    + "SELECT *, duration_ms >= 1000 AS is_long FROM sprint_rows"
+    plan_sprints.sprint_ctes_sql() + "SELECT *, duration_ms >= 1000 AS is_long FROM sprint_rows"
 )
 CSV_REPORT_SQL = CSV_SPRINT_REPORT_SQL
