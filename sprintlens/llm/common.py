@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 from sprintlens.session import new_work_dir
 
+#: Up to so many rows of a narrow table are copied to every task.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting only if its counted rows are few."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
 
 def text_or_empty(text: str) -> Column:
     """The text column as a string, a missing text being the empty one."""

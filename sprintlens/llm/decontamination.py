@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import ascii_lower, stored, text_or_empty
+from sprintlens.llm.common import ascii_lower, broadcast_if_small, stored, text_or_empty
 from sprintlens.sources.tables import read_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Up to so many rows of a test-side table are copied to every task.
-BROADCAST_ROWS = 200_000
 
 
 def text_words(text: Column) -> Column:
@@ -18,11 +16,6 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
 
 
-def _lookup(df: DataFrame) -> DataFrame:
-    """A stored test-side table, broadcast only if its counted rows are few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def item_phrases(items: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     """``phrase_id, phrase, items``: each distinct window of item words and the items that hold it."""
     words = items.select(F.col(id_col).cast("string").alias("item"), text_words(text_or_empty(text_col)).alias("w"))
@@ -36,7 +29,7 @@ def item_phrases(items: DataFrame, size: int, id_col: str, text_col: str) -> Dat
 def term_postings(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``term, doc_id, pos``: where each of ``terms`` stands in the texts, counting words from 0."""
     words = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(text_words(text_or_empty(text_col))).alias("pos", "word"))
-    return words.select("doc_id", "pos", F.xxhash64("word").alias("term")).join(_lookup(terms), "term")
+    return words.select("doc_id", "pos", F.xxhash64("word").alias("term")).join(broadcast_if_small(terms), "term")
 
 
 def rarest_terms(phrases: DataFrame, postings: DataFrame) -> DataFrame:
@@ -59,7 +52,7 @@ def phrase_candidates(postings: DataFrame, rarest: DataFrame) -> DataFrame:
 
     def shifted(which: str) -> DataFrame:
         anchors = rarest.select("phrase_id", F.col(f"{which}.term").alias("term"), F.col(f"{which}.offset").alias("offset"))
-        found = postings.join(_lookup(anchors), "term")
+        found = postings.join(broadcast_if_small(anchors), "term")
         return found.select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase_id").where("start >= 0")
 
     return shifted("first").join(shifted("second"), ["doc_id", "start", "phrase_id"], "left_semi")
@@ -94,7 +87,7 @@ def benchmark_matches(
     terms = stored(phrases.select(F.explode("phrase").alias("w")).select(F.xxhash64("w").alias("term")).distinct(), "terms")
     postings = stored(term_postings(docs, terms, id_col, text_col), "postings")
     rarest = stored(rarest_terms(phrases, postings), "rarest-terms")
-    found = phrase_candidates(postings, rarest).join(_lookup(phrases), "phrase_id")
+    found = phrase_candidates(postings, rarest).join(broadcast_if_small(phrases), "phrase_id")
     places = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places")), "places")
 
     rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))

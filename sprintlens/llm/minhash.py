@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import stored, text_or_empty
+from sprintlens.llm.common import broadcast_if_small, stored, text_or_empty
 from sprintlens.llm.components import connected_components
 from sprintlens.sources.tables import read_table
 
@@ -24,10 +25,13 @@ BAND = 6
 BASE = 1.001
 RATE = 20.0
 LARGEST_REGISTER = (1 << 16) - 1
-#: Similarity estimates err by 0.025 or so; pairs estimated this far below the limit are not compared.
-ESTIMATE_MARGIN = 0.15
+#: Estimates near the limit err by 0.022 (one standard error); pairs estimated lower than the
+#: limit by more than this are not compared.
+ESTIMATE_MARGIN = 0.1
 #: Buckets up to this size are compared pair by pair, larger ones through hubs.
 SMALL_BUCKET = 12
+#: Hubs of a large bucket in each further round.
+HUBS = 8
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -131,26 +135,27 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(sketched, schema)
 
 
-def candidate_pairs(buckets: DataFrame, hubs: int, seed: int) -> DataFrame:
-    """``a, b``: pairs to compare in ``key, node, size, weight`` buckets.
-
-    All pairs of a small bucket; in a larger one, every node with a few hubs:
-    the node that meets most others over all bands, and about ``hubs`` chosen
-    by hash.
-    """
+def small_bucket_pairs(buckets: DataFrame) -> DataFrame:
+    """``a, b``: all pairs of nodes that share a small bucket."""
     small = buckets.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
     pairs = F.flatten(
         F.transform("nodes", lambda a, k: F.transform(F.slice("nodes", k + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b"))))
     )
-    small = small.select(F.explode(pairs).alias("p")).select("p.a", "p.b")
-    large = buckets.where(F.col("size") > SMALL_BUCKET)
-    busiest = large.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("top")).select("key", F.col("top.node").alias("hub"))
-    if hubs:
-        draw = F.pmod(F.xxhash64("key", "node", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-        chosen = large.where(draw * F.col("size") < hubs).select("key", F.col("node").alias("hub"))
-        busiest = busiest.unionByName(chosen)
-    hubbed = large.select("key", "node").join(busiest, "key").where("node != hub")
-    return small.unionByName(hubbed.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))).distinct()
+    return small.select(F.explode(pairs).alias("p")).select("p.a", "p.b")
+
+
+def hub_pairs(buckets: DataFrame, hubs: int, seed: int) -> DataFrame:
+    """``a, b``: nodes outside their bucket's main component, each with the bucket's hubs.
+
+    ``buckets`` has ``key, node, weight, component, main``. A bucket's nodes
+    are dealt into ``hubs`` parts by hash, and the node of each part that
+    meets most others over all bands is a hub.
+    """
+    part = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(hubs))
+    top = buckets.groupBy("key", part.alias("part")).agg(F.max(F.struct("weight", "node", "component")).alias("hub"))
+    loose = buckets.where("main is null or component != main").select("key", "node", "component")
+    met = loose.join(top.select("key", "hub"), "key").where("component != hub.component")
+    return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -184,6 +189,8 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFra
                 found.append(100 * both >= percent * (len(last_set) + len(other) - both))
             yield pd.Series(found, dtype=bool)
 
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    texts = texts.join(broadcast_if_small(ends), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     joined = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
@@ -198,9 +205,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     reach; its row is kept. Texts with equal sets form one class, which is
     sketched and compared once. Classes that share a band of registers are
     candidates; the likelihood of their registers drops hopeless pairs, and
-    full sets confirm the rest. Buckets too large for all pairs are compared
-    through hubs, again with twice the hubs while one still holds classes that
-    are not connected, until every class of it has been a hub.
+    full sets confirm the rest. In a bucket too large for all pairs, every
+    class is compared with the one that meets most others. Classes that this
+    leaves outside the bucket's main component are compared with further hubs,
+    round after round, until a round finds no new link.
 
     Null and empty texts have no shingles and are linked with nothing.
     Repeated rows are answered each. Rows with a null id are linked with
@@ -221,22 +229,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     buckets = keys.join(shared, "key")
     weights = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
     buckets = stored(buckets.join(weights, "node"), "buckets")
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
 
-    links, done, hubs = None, None, 0
-    while True:
-        pairs = candidate_pairs(buckets, hubs, seed=hubs)
-        if done is not None:
-            pairs = pairs.join(done, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        likely = likely_pairs(pairs, classes, percent / 100 - ESTIMATE_MARGIN)
-        new = stored(confirmed_pairs(likely, texts, percent), "near-links")
-        links = new if links is None else links.unionByName(new)
-        done = pairs if done is None else done.unionByName(pairs)
-        groups = stored(connected_components(links), "near-components")
-        buckets = open_buckets(buckets, groups, hubs)
-        if buckets.isEmpty():
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.distinct(), "pairs")
+        likely = stored(likely_pairs(pairs, classes, percent / 100 - ESTIMATE_MARGIN), "likely-pairs")
+        return stored(confirmed_pairs(likely, texts, percent), "near-links")
+
+    apart = large.withColumns({"component": F.col("node"), "main": F.lit(None)})
+    links = linked(small_bucket_pairs(buckets).unionByName(hub_pairs(apart, 1, seed=0)))
+    groups = stored(connected_components(links), "near-components")
+    for seed in itertools.count(1):
+        new = linked(hub_pairs(open_buckets(large, groups), HUBS, seed))
+        if new.isEmpty():
             break
-        hubs = max(8, 2 * hubs)
+        merged = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)
+        groups = stored(connected_components(merged), "near-components")
 
     classed = rows.join(members, "set_key", "left").join(groups, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
@@ -245,12 +253,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     )
 
 
-def open_buckets(buckets: DataFrame, groups: DataFrame, hubs: int) -> DataFrame:
-    """Large buckets that still hold several components and nodes never used as a hub."""
-    large = buckets.where((F.col("size") > SMALL_BUCKET) & (F.col("size") > hubs))
+def open_buckets(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Large buckets that hold several components, with each node's and the main one."""
     found = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = found.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(large.join(split.where("low != high").select("key"), "key", "left_semi"), "open-buckets")
+    split = found.groupBy("key").agg(
+        F.max(F.struct("weight", "node", "component")).alias("top"),
+        (F.min("component") != F.max("component")).alias("open"),
+    )
+    main = split.where("open").select("key", F.col("top.component").alias("main"))
+    return stored(found.join(main, "key"), "open-buckets")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
