@@ -24,7 +24,7 @@ from sprintlens.functions import (
 from sprintlens.operators.ordered import with_row_number
 from sprintlens.operators.sessionize import long_only, sprint_table
 from sprintlens.plans import common, oracle
-from sprintlens.sources.tracker import dedupe_samples
+from sprintlens.sources.tracker import typed_samples
 
 # Sheet names of the spreadsheet report, in workbook order, and their text columns.
 SHEETS = {
@@ -39,20 +39,19 @@ NULL_WIDTH = 4
 PADDING = 2
 
 
-def present_time_speed(tracker: DataFrame) -> DataFrame:
-    """``export_id, seq, Excel Timestamp, Speed`` as text; a missing speed prints ``nan``."""
-    s = tracker.select(
-        "export_id",
+def time_speed_text(samples: DataFrame, key: str = "export_id") -> DataFrame:
+    """``KEY, seq, Excel Timestamp, Speed`` as text, from typed samples; a missing speed prints ``nan``."""
+    return samples.select(
+        key,
         "seq",
-        format_millis(serial_to_timestamp(F.col("excel_timestamp"))).alias("Excel Timestamp"),
-        format_fixed3(mps_to_kmh(F.col("speed"))).alias("Speed"),
+        format_millis(F.col("ts")).alias("Excel Timestamp"),
+        format_fixed3(F.col("speed_kmh")).alias("Speed"),
     )
-    return dedupe_samples(s, ["export_id"])
 
 
 def presented_time_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and speed sheet of every typed export, in file order by seq."""
-    return present_time_speed(common.tracker(spark, data_dir))
+    return time_speed_text(typed_samples(common.tracker(spark, data_dir)))
 
 
 def present_sprint_samples(
@@ -143,7 +142,7 @@ def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     sprints = sprint_table(numbered, common.KEY)
     with_sprints = sprints.select("export_id").distinct()
     parts = [
-        _widths(present_time_speed(tracker), *SHEETS["time_speed"]),
+        _widths(time_speed_text(typed_samples(tracker)), *SHEETS["time_speed"]),
         _widths(present_sprint_samples(numbered), *SHEETS["sprint_samples"]),
         _widths(present_sprints(sprints), *SHEETS["sprints"]),
         _widths(present_sprints(long_only(sprints)), *SHEETS["long_sprints"], exports=with_sprints),

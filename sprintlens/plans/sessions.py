@@ -111,12 +111,6 @@ def _players(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "players")
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it is proven to hold at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def player_season_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One season line per rostered player: sessions, sprints, longest, dates."""
     players = _players(spark, data_dir)
@@ -145,7 +139,7 @@ def player_season_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def squad_weekly_sprint_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sprint load per squad and training week (weeks start on Monday)."""
-    players = _small(_players(spark, data_dir).select("player_id", "squad"))
+    players = _players(spark, data_dir).select("player_id", "squad")
     s = _current_with_totals(spark, data_dir).join(players, "player_id", "inner")
     monday = F.date_sub(F.col("session_date"), F.pmod(F.dayofweek("session_date") + 5, F.lit(7)))
     return (

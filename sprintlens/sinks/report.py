@@ -1,20 +1,23 @@
 """The sprint report: five tables per recording, plus status and text copies.
 
-``build_report`` assembles the tables lazily; ``write_report`` writes them
-with dynamic partition overwrite, so re-running a recording replaces that
-recording's earlier output and leaves other recordings alone. Each table
-is committed by Spark's output committer, so a stopped run leaves either
-the previous output or the new one for a partition, and running it again
-completes it.
+``build_report`` assembles the tables lazily. ``write_report`` gives every
+run a folder of its own in each table and writes the table that lists the
+run's exports last. That table commits the run: ``read_report`` returns, for
+each export, only the rows of the latest run that lists it. A stopped run is
+therefore never seen, and running an export again replaces all its earlier
+output, also when it no longer has a sprint.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sprintlens.config import DEFAULT, SprintParams
 from sprintlens.operators.sessionize import long_only, number_sprints, sprint_table, with_is_long
@@ -56,7 +59,7 @@ def build_report(tracker: DataFrame, params: SprintParams = DEFAULT) -> dict[str
         "sprints": sprints,
         "long_sprints": long_only(sprints, params),
         "status": status,
-        "presented_time_speed": presented.present_time_speed(tracker),
+        "presented_time_speed": presented.time_speed_text(samples),
         "presented_sprint_samples": presented.present_sprint_samples(numbered),
         "presented_sprints": presented.present_sprints(sprints),
         "presented_long_sprints": presented.present_sprints(long_only(sprints, params)),
@@ -64,48 +67,50 @@ def build_report(tracker: DataFrame, params: SprintParams = DEFAULT) -> dict[str
     }
 
 
-def write_report(tables: dict[str, DataFrame], out_dir: str, partition_by: str = "export_id") -> dict[str, str]:
-    """Write each table under ``out_dir/NAME``; returns the paths.
+def write_report(tables: dict[str, DataFrame], out_dir: str, commit: str = "status") -> None:
+    """Write each table under ``out_dir/NAME/run=...``, table ``commit`` last.
 
     Typed tables are Parquet; ``presented_*`` tables are CSV with a header
-    for spreadsheet users. Only the partitions present in this run are
-    replaced. ``partition_by`` may name a coarser column that every run
-    covers completely, to keep the folder count down on large archives.
+    for spreadsheet users. Run names sort by time.
     """
+    run = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     shared = tables.get("_shared", [])
     for df in shared:
         df.persist(StorageLevel.DISK_ONLY)
-    paths = {}
     try:
-        for name, df in tables.items():
+        for name in sorted(tables, key=lambda n: n == commit):
             if name.startswith("_"):
                 continue
-            path = os.path.join(out_dir, name)
-            # Rows of one partition value go to one task, so each partition
-            # folder gets one file rather than one per task; very large
-            # partitions are still split into files of bounded size.
-            writer = (
-                df.repartition(partition_by)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-                .partitionBy(partition_by)
-            )
+            writer = tables[name].write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            path = os.path.join(out_dir, name, f"run={run}")
             if name.startswith("presented_"):
                 writer.option("header", True).csv(path)
             else:
                 writer.parquet(path)
-            paths[name] = path
     finally:
         for df in shared:
             df.unpersist()
-    return paths
+
+
+def read_report(
+    spark: SparkSession, out_dir: str, name: str, schema: T.StructType, key: str = "export_id", commit: str = "status"
+) -> DataFrame:
+    """Table ``name`` of a report: each export's rows from its latest finished run."""
+    key_type = schema[key].dataType
+    commits = spark.read.schema(T.StructType([T.StructField(key, key_type), T.StructField("run", T.StringType())]))
+    latest = commits.parquet(os.path.join(out_dir, commit)).groupBy(key).agg(F.max("run").alias("run"))
+    with_run = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    reader = spark.read.schema(with_run)
+    path = os.path.join(out_dir, name)
+    rows = reader.option("header", True).csv(path) if name.startswith("presented_") else reader.parquet(path)
+    return rows.join(latest, [key, "run"], "left_semi").select(*schema.fieldNames())
 
 
 def run_sprint_report(spark: SparkSession, tracker: DataFrame, out_dir: str, params: SprintParams = DEFAULT) -> DataFrame:
     """Write the full report of typed exports and return the sprints with is_long."""
-    paths = write_report(build_report(tracker, params), out_dir)
-    sprints = spark.read.parquet(paths["sprints"])
+    tables = build_report(tracker, params)
+    write_report(tables, out_dir)
+    sprints = read_report(spark, out_dir, "sprints", tables["sprints"].schema)
     return with_is_long(
         sprints.select("export_id", "sprint", "start_time", "end_time", "duration_ms"), params
     )
@@ -140,6 +145,7 @@ def build_csv_report(lines: DataFrame, params: SprintParams = DEFAULT) -> dict[s
         "sprint_samples": numbered.select("file_name", "seq", "ts", "speed_kmh", "sprint", "to_next_ms"),
         "sprints": sprints,
         "long_sprints": long_only(sprints, params),
+        "presented_time_speed": presented.time_speed_text(samples, "file_name"),
         "presented_sprint_samples": presented.present_sprint_samples(numbered, "file_name"),
         "presented_sprints": presented.present_sprints(sprints, "file_name"),
         "presented_long_sprints": presented.present_sprints(long_only(sprints, params), "file_name"),
@@ -148,8 +154,9 @@ def build_csv_report(lines: DataFrame, params: SprintParams = DEFAULT) -> dict[s
 
 
 def run_csv_report(spark: SparkSession, lines: DataFrame, out_dir: str, params: SprintParams = DEFAULT) -> DataFrame:
-    paths = write_report(build_csv_report(lines, params), out_dir, partition_by="file_name")
-    sprints = spark.read.parquet(paths["sprints"])
+    tables = build_csv_report(lines, params)
+    write_report(tables, out_dir, commit="files")
+    sprints = read_report(spark, out_dir, "sprints", tables["sprints"].schema, "file_name", commit="files")
     return with_is_long(
         sprints.select("file_name", "sprint", "start_time", "end_time", "duration_ms"), params
     )

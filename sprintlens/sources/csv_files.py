@@ -18,7 +18,8 @@ from sprintlens.operators.ordered import with_row_number
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name, line_no, line`` for every line of the given CSV files.
 
-    ``file_name`` is the file's base name. Lines are numbered from 1 in file
+    ``file_name`` is the file's full path, so files of one name in several
+    folders stay apart. Lines are numbered from 1 in file
     order: within each split of a file by their read position, then offset
     by the line counts of the file's earlier splits, so a large file is
     numbered by many tasks.
@@ -30,8 +31,10 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("value").alias("line"),
     )
     numbered = with_row_number(text, ["_path"], ["_pos"], F.col("_block"), out="line_no")
+    # Spark gives paths with percent codes; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     return numbered.select(
-        F.url_decode(F.element_at(F.split(F.col("_path"), "/"), -1)).alias("file_name"),
+        F.regexp_replace(path, "^file:/+", "/").alias("file_name"),
         "line_no",
         "line",
     )

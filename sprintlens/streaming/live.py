@@ -178,6 +178,9 @@ def run_live_status(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
     return sink
 
 
+#: A vest whose samples fall so far behind the feed's watermark no longer counts as sprinting.
+SILENT_AFTER_MS = 30_000
+
 OPEN_SCHEMA = T.StructType(
     [
         T.StructField("recording_id", T.LongType()),
@@ -199,10 +202,11 @@ OPEN_STATE = T.StructType(
 )
 
 
-def _open_sprint(max_gap_ms: int, min_kmh: float):
+def _open_sprint(max_gap_ms: int, min_kmh: float, silent_after_ms: int = SILENT_AFTER_MS):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         player, start, last_fast, last = state.get if state.exists else (None, None, None, None)
-        pdf = pd.concat(list(batches), ignore_index=True)
+        silent = state.hasTimedOut
+        pdf = pd.DataFrame({"player_id": [], "ms": [], "speed_kmh": []}) if silent else pd.concat(list(batches), ignore_index=True)
         players = pdf["player_id"].dropna()
         if len(players):
             player = int(players.iloc[-1])
@@ -211,15 +215,18 @@ def _open_sprint(max_gap_ms: int, min_kmh: float):
             last = top if last is None else max(last, top)
         fast = np.sort(pdf.loc[pdf["speed_kmh"] >= min_kmh, "ms"].to_numpy(dtype="int64"))
         if len(fast):
+            # Late samples lie before the latest fast one and start nothing.
             before = -np.inf if last_fast is None else float(last_fast)
-            prev = np.concatenate([[before], fast[:-1].astype("float64")])
+            prev = np.maximum.accumulate(np.concatenate([[before], fast[:-1].astype("float64")]))
             starts = np.nonzero(fast - prev > max_gap_ms)[0]
             if len(starts):
                 start = int(fast[starts[-1]])
             top_fast = int(fast[-1])
             last_fast = top_fast if last_fast is None else max(last_fast, top_fast)
         state.update((player, start, last_fast, last))
-        sprinting = last_fast is not None and last - last_fast <= max_gap_ms
+        if not silent:
+            state.setTimeoutTimestamp(max(last + silent_after_ms, state.getCurrentWatermarkMs() + 1))
+        sprinting = not silent and last_fast is not None and last - last_fast <= max_gap_ms
 
         def to_ts(v):
             return pd.Timestamp(v, unit="ms", tz="UTC") if v is not None else None
@@ -243,16 +250,18 @@ def live_open_sprint_stream(samples: DataFrame, params: SprintParams = DEFAULT)
     """At each refresh, whether each live session is sprinting now and since when.
 
     A session is sprinting when its latest fast sample is within the gap of
-    its latest sample. State holds four numbers per session.
+    its latest sample, until the rest of the feed has moved on without it. State holds four numbers per session.
     """
-    s = samples.where(F.col("recording_id") != F.lit(END_OF_FEED_ID)).select(
+    current = samples.withWatermark("ts", "30 seconds")
+    s = current.where(F.col("recording_id") != F.lit(END_OF_FEED_ID)).select(
         "recording_id",
+        "ts",
         "player_id",
         F.unix_millis(F.col("ts")).alias("ms"),
         speed_kmh(F.col("speed")).alias("speed_kmh"),
     )
     return s.groupBy("recording_id").applyInPandasWithState(
-        _open_sprint(params.max_gap_ms, params.min_kmh), OPEN_SCHEMA, OPEN_STATE, "update", "NoTimeout"
+        _open_sprint(params.max_gap_ms, params.min_kmh), OPEN_SCHEMA, OPEN_STATE, "update", "EventTimeTimeout"
     )
 
 

@@ -72,4 +72,20 @@ def test_line_numbers_across_file_splits(spark, scratch_dir):
     assert sorted(by_no) == list(range(1, 6001))
     assert by_no[1] == "Excel Timestamp,Speed"
     assert all(by_no[i].endswith(f",{i % 9}.0") for i in range(2, 6001))
-    assert {r.file_name for r in rows} == {"long export.csv"}
+    assert {r.file_name for r in rows} == {path}
+
+
+def test_same_names_in_two_folders_stay_apart(spark, scratch_dir):
+    import os
+
+    from sprintlens.sources.csv_files import read_export_files
+
+    names = ["a+b.csv", "50% load.csv", "two words.csv"]
+    paths = [os.path.join(scratch_dir, folder, name) for folder in ("s1", "s2") for name in names]
+    for n, path in enumerate(paths):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as out:
+            out.write(f"Excel Timestamp,Speed\n45292.{n + 1},7.5\n45292.9,8.5\n")
+    rows = read_export_files(spark, [os.path.join(scratch_dir, folder) for folder in ("s1", "s2")]).collect()
+    assert sorted({r.file_name for r in rows}) == sorted(paths)
+    assert len(rows) == 3 * len(paths)

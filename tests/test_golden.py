@@ -43,7 +43,7 @@ def test_time_speed_keeps_every_row(spark, scratch_dir):
     t = _report(spark, scratch_dir)
     rows = t["time_speed"].orderBy("seq").collect()
     assert len(rows) == 13
-    assert rows[0].file_name == "golden session.csv"
+    assert rows[0].file_name.endswith("/golden session.csv")
     assert rows[5].speed_kmh is None and rows[5].ts is not None
     assert rows[6].ts is None and rows[6].speed_kmh == 32.4
 

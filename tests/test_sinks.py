@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sprintlens.plans import sessions, sprints
@@ -11,21 +12,55 @@ from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
 
-def test_report_rerun_replaces_output(spark, scratch_dir):
-    d = data_dir("0.001")
-    tracker = read_table(spark, d, "tracker_samples")
+def _tracker(spark, speeds):
+    """Made-up exports of a sample a second: ``{export_id: [m/s, ...]}``; times lie just past their millisecond."""
+    rows = [
+        (export, None, n + 1, 45292.5 + (n + 0.00025) / 86400, float(v)) for export, vs in speeds.items() for n, v in enumerate(vs)
+    ]
+    return spark.createDataFrame(rows, "export_id long, player_id long, seq long, excel_timestamp double, speed double")
+
+
+def _sprints(df):
+    assert dict(df.dtypes)["export_id"] == "bigint"
+    return sorted((r.export_id, r.sprint, r.duration_ms) for r in df.collect())
+
+
+def test_rerun_replaces_all_earlier_output(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "report")
+    first = report.run_sprint_report(spark, _tracker(spark, {1: [8, 8, 8], 2: [9, 9]}), out)
+    assert _sprints(first) == [(1, 1, 2000), (2, 1, 1000)]
+    # A corrected export without any sprint; the other export is not in the run.
+    again = report.run_sprint_report(spark, _tracker(spark, {1: [1, 2]}), out)
+    assert _sprints(again) == [(2, 1, 1000)]
+
+
+def test_report_without_any_sprint(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "report")
+    assert _sprints(report.run_sprint_report(spark, _tracker(spark, {1: [1, 2]}), out)) == []
+
+
+def test_stopped_run_is_not_seen(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "report")
+    report.run_sprint_report(spark, _tracker(spark, {1: [8, 8, 8]}), out)
+    tables = report.build_report(_tracker(spark, {1: [9, 9]}))
+    broken = dict(tables, long_sprints=tables["long_sprints"].withColumn("sprint", F.raise_error(F.lit("stop")).cast("long")))
+    with pytest.raises(Exception, match="stop"):
+        report.write_report(broken, out)
+    schema = tables["sprints"].schema
+    assert _sprints(report.read_report(spark, out, "sprints", schema)) == [(1, 1, 2000)]
+
+
+def test_report_tables_hold_their_rows(spark, scratch_dir):
     out = os.path.join(scratch_dir, "report")
-    first = rows_of_spark(report.run_sprint_report(spark, tracker, out))
-    again = rows_of_spark(report.run_sprint_report(spark, tracker, out))
-    assert first == again
-    one = tracker.select("export_id").first()[0]
-    # Re-running one export replaces only its partition; the others stay.
-    partial = report.run_sprint_report(spark, tracker.where(F.col("export_id") == one), out)
-    assert rows_of_spark(partial) == first
-    status = spark.read.parquet(os.path.join(out, "status"))
-    assert status.count() == tracker.select("export_id").distinct().count()
-    for name in report.TABLES + report.TEXT_TABLES:
-        assert os.path.isdir(os.path.join(out, name))
+    tracker = _tracker(spark, {1: [8, 8, 1], 2: [1]})
+    tables = report.build_report(tracker)
+    report.write_report(tables, out)
+    for name in report.TABLES + ("status",):
+        got = report.read_report(spark, out, name, tables[name].schema)
+        assert rows_of_spark(got) == rows_of_spark(tables[name]), name
+    sheet = tables["presented_time_speed"]
+    assert rows_of_spark(report.read_report(spark, out, "presented_time_speed", sheet.schema)) == rows_of_spark(sheet)
+    assert rows_of_spark(report.read_report(spark, out, "raw", tracker.schema)) == rows_of_spark(tracker)
 
 
 def _want(spark, d):

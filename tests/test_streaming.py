@@ -85,3 +85,24 @@ def test_open_sprints_per_refresh(spark, scratch_dir):
     snaps = spark.read.parquet(live.run_live_open_sprints(spark, landing, out))
     got = sorted((r.batch_id, r.sprinting, r.sprint_ms) for r in snaps.collect())
     assert got == [(0, True, 200), (1, False, None)]
+
+
+def test_late_fast_sample_keeps_the_running_sprint(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    _land(spark, landing, [(1, t, 8.0) for t in range(60_000, 70_001, 2000)])
+    _land(spark, landing, [(1, 1000, 8.0), (1, 70_100, 8.0)])  # the first is a minute late
+    snaps = spark.read.parquet(live.run_live_open_sprints(spark, landing, out))
+    assert [(r.batch_id, r.sprint_ms) for r in snaps.orderBy("batch_id").collect()] == [(0, 10_000), (1, 10_100)]
+
+
+def test_silent_vest_stops_sprinting():
+    class State:
+        """What Spark hands over when a group has timed out."""
+
+        exists, hasTimedOut, get = True, True, (7, 1000, 9000, 9000)
+
+        def update(self, value):
+            self.get = value
+
+    (row,) = live._open_sprint(5000, 25.2)((1,), iter([]), State())
+    assert not row["sprinting"][0] and row["sprint_start"][0] is None
