@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 import struct
@@ -23,7 +24,7 @@ from sprintlens.sources.tables import read_table
 #: Characters below this one are split by a pattern that spells out their kinds.
 PLAIN_END = 0x250
 #: Pieces whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 120_000
 #: Bytes up to which a piece's prefixes are remembered too.
 SHORT_PIECE = 48
 
@@ -237,7 +238,8 @@ class Codec:
         self.pieces = Pieces(vocabulary)
 
     def __reduce__(self) -> tuple:
-        return Codec, (self.vocabulary,)
+        key = hashlib.sha256(b"\n".join(self.vocabulary.tokens)).digest()
+        return codec_of_process, (key, self.vocabulary)
 
     def encode(self, text: str) -> bytes:
         if len(self.pieces) > REMEMBERED_PIECES:
@@ -248,6 +250,14 @@ class Codec:
         return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+CODECS: dict[bytes, Codec] = {}
+
+
+def codec_of_process(key: bytes, vocabulary: Vocabulary) -> Codec:
+    """The one codec that a Python worker keeps for a vocabulary, however often it is sent."""
+    return CODECS.setdefault(key, Codec(vocabulary))
+
+
 def broadcast_codec(spark: SparkSession, ranks_path: str) -> Broadcast:
     """Read a rank file on the driver and send the codec to every executor."""
     return spark.sparkContext.broadcast(Codec(Vocabulary(read_ranks(ranks_path))))
