@@ -275,15 +275,16 @@ def encode(text: Column, codec: Broadcast) -> Column:
     return encoded.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def decode(ids: Column, codec: Broadcast) -> Column:
-    """The bytes that the ids stand for; null is empty."""
+def round_trip(text: Column, codec: Broadcast) -> Column:
+    """``token_ids`` of each text and the bytes ``decoded`` from them, by one Python worker."""
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(codec.value.decode)
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def passed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = texts.map(codec.value.encode)
+            yield pd.DataFrame({"token_ids": ids, "decoded": ids.map(codec.value.decode)})
 
-    return decoded(F.coalesce(ids, F.lit(b"")))
+    return passed(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def tokenize_documents(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
@@ -299,15 +300,14 @@ def tokenize_documents(docs: DataFrame, ranks_path: str, text_col: str = "text")
 
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    ranks_path = ranks_path or default_ranks()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = tokenize_documents(docs, ranks_path).select("doc_id", "n_tokens", "token_ids")
-    codec = broadcast_codec(spark, ranks_path)
-    return tokens.select(
+    codec = broadcast_codec(spark, ranks_path or default_ranks())
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", round_trip(F.col("text"), codec).alias("found"))
+    return found.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), codec), 256).alias("decoded_sha256"),
+        (F.octet_length("found.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.token_ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
