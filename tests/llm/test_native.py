@@ -99,6 +99,7 @@ def test_benchmark_passages_are_found_whole(spark):
     docs = [
         (1, "x " + " ".join(words[:12]).upper() + " y"), (2, "a tiny, item here"), (3, " ".join(near)), (4, None), (5, ""),
         (6, "tiny other item"), (6, "tiny item"),
+        (7, "w4 w4 w4"),  # so the word that the near match lacks is not among the rarest
     ]
     found = decontamination.benchmark_matches(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
@@ -106,4 +107,5 @@ def test_benchmark_passages_are_found_whole(spark):
     got = sorted((r.doc_id, r.n_words, r.n_hit, r["items"], r.n_near) for r in found.collect())
     assert got == [
         (1, 14, 12, ["1"], 0), (2, 4, 2, ["2"], 0), (3, 10, 0, [], 1), (4, 0, 0, [], 0), (5, 0, 0, [], 0), (6, 2, 2, ["2"], 0), (6, 3, 0, [], 0),
+        (7, 3, 0, [], 0),
     ]
