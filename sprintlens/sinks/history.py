@@ -1,12 +1,13 @@
 """A persistent sprint table per recording, where newer exports replace older ones.
 
-Each merge writes a new version of the table: ``heads`` holds the export
-currently stored for each recording and ``sprints`` its sprints. A version
-becomes current only when its commit marker is written, after both parts
-are complete, so a merge stopped midway leaves the previous version in
-force, and running it again produces the same table. Merging an export
-that is already stored, or one older than the stored export, changes
-nothing. Versions are never modified once written.
+Each merge appends two small tables to a folder of its own: ``heads`` names
+the export that each changed recording now stands for, and ``sprints`` holds
+those exports' sprints. Nothing stored earlier is read again or rewritten; a
+reader joins the sprints with each recording's latest head. A merge counts
+only once its commit marker is written, after both tables are complete, so a
+merge stopped midway changes nothing, and running it again gives the same
+table. Merging an export that is already stored, or one older than the stored
+export, adds no rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,7 @@ HEADS_SCHEMA = T.StructType(
         T.StructField("recording_id", T.LongType()),
         T.StructField("export_id", T.LongType()),
         T.StructField("exported_at", T.TimestampType()),
+        T.StructField("version", T.LongType()),
     ]
 )
 SPRINTS_SCHEMA = T.StructType(
@@ -42,15 +45,19 @@ SPRINTS_SCHEMA = T.StructType(
         T.StructField("duration_ms", T.LongType()),
     ]
 )
+#: As stored: with the merge that wrote the sprint.
+STORED_SCHEMA = T.StructType([*SPRINTS_SCHEMA, T.StructField("version", T.LongType())])
+COMMITS_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
 
 
-def _rank(prefix: str = "") -> F.Column:
-    at = F.col(f"{prefix}exported_at")
-    return F.struct(at.isNotNull(), F.coalesce(at, F.lit(0).cast("timestamp")), F.col(f"{prefix}export_id"))
+def _rank() -> F.Column:
+    """Which of a recording's exports is current: the latest, then the larger id."""
+    at = F.col("exported_at")
+    return F.struct(at.isNotNull(), F.coalesce(at, F.lit(0).cast("timestamp")), F.col("export_id"))
 
 
 class SprintHistory:
-    """Versioned sprint table under ``path`` (a folder on shared storage)."""
+    """Append-only sprint table under ``path`` (a folder on shared storage)."""
 
     def __init__(self, spark: SparkSession, path: str, params: SprintParams = DEFAULT):
         self.spark = spark
@@ -61,72 +68,65 @@ class SprintHistory:
     def _commits(self) -> str:
         return os.path.join(self.path, "commits")
 
-    def _current(self) -> tuple[int, str | None]:
+    def _merges(self) -> dict[int, str]:
+        """The folder of every committed merge, by version."""
         try:
-            rows = self.spark.read.parquet(self._commits).agg(
-                F.max_by("version_dir", "version").alias("d"), F.max("version").alias("v")
-            ).collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return 0, None
+            rows = self.spark.read.schema(COMMITS_SCHEMA).parquet(self._commits).collect()
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
+                return {}
             raise
-        if not rows or rows[0]["v"] is None:
-            return 0, None
-        return int(rows[0]["v"]), rows[0]["d"]
+        return {r.version: r.folder for r in rows}
+
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        folders = [os.path.join(self.path, folder, table) for folder in self._merges().values()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def heads(self) -> DataFrame:
-        _, d = self._current()
-        if d is None:
-            return self.spark.createDataFrame([], HEADS_SCHEMA)
-        return self.spark.read.schema(HEADS_SCHEMA).parquet(os.path.join(d, "heads"))
+        """The export that each recording stands for, and the merge that stored it."""
+        latest = self._read("heads", HEADS_SCHEMA).groupBy("recording_id").agg(
+            F.max_by(F.struct("export_id", "exported_at", "version"), "version").alias("head")
+        )
+        return latest.select("recording_id", "head.*")
 
     def table(self) -> DataFrame:
         """The current sprints: recording_id, export_id, sprint, start_time, end_time, duration_ms."""
-        _, d = self._current()
-        if d is None:
-            return self.spark.createDataFrame([], SPRINTS_SCHEMA)
-        return self.spark.read.schema(SPRINTS_SCHEMA).parquet(os.path.join(d, "sprints"))
+        current = self.heads().select("export_id", "version")
+        found = self._read("sprints", STORED_SCHEMA).join(current, ["export_id", "version"], "left_semi")
+        return found.select(*SPRINTS_SCHEMA.fieldNames())
 
     def merge(self, exports: DataFrame, tracker: DataFrame) -> int:
         """Merge typed exports (recordings rows) and their samples; returns the new version.
 
         Per recording the stored and incoming exports compete by the
-        current-export order (latest exported_at, then larger export id).
-        Only recordings whose winner changed get new sprints; the samples
-        read are those of the winning incoming exports alone.
+        current-export order (latest exported_at, then larger export id). Only
+        the samples of incoming exports that win are read, and only their
+        sprints are written.
         """
-        version, current_dir = self._current()
-        old_heads = self.heads()
+        version = max(self._merges(), default=0) + 1
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        heads_path, sprints_path = (os.path.join(self.path, folder, name) for name in ("heads", "sprints"))
+        version_col = F.lit(version).cast("long").alias("version")
         incoming = exports.select("recording_id", "export_id", F.col("exported_at").cast("timestamp"))
-        candidates = old_heads.withColumn("_stored", F.lit(True)).unionByName(
-            incoming.withColumn("_stored", F.lit(False))
-        )
+        candidates = self.heads().withColumn("stored", F.lit(True)).unionByName(incoming, allowMissingColumns=True)
+        export = F.struct("export_id", "exported_at")
         best = candidates.groupBy("recording_id").agg(
-            F.max_by(F.struct("export_id", "exported_at", "_stored"), _rank()).alias("_w")
-        )
-        heads = best.select(
-            "recording_id", F.col("_w.export_id").alias("export_id"), F.col("_w.exported_at").alias("exported_at"),
-            F.col("_w._stored").alias("_stored"),
+            F.max_by(export, _rank()).alias("best"), F.max(F.when(F.col("stored"), export)).alias("stored")
         )
-        new_dir = os.path.join(self.path, f"v{version + 1:06d}-{uuid.uuid4().hex[:8]}")
-        heads.drop("_stored").write.parquet(os.path.join(new_dir, "heads"))
-        heads = self.spark.read.parquet(os.path.join(new_dir, "heads")).join(
-            old_heads.select("recording_id", F.col("export_id").alias("_old")), "recording_id", "left"
-        )
-        kept = heads.where(F.col("export_id") == F.col("_old")).select("recording_id", "export_id")
-        fresh = heads.where(F.col("_old").isNull() | (F.col("export_id") != F.col("_old"))).select(
-            "recording_id", "export_id"
-        )
-        stored = self.table().join(kept, ["recording_id", "export_id"], "left_semi")
+        won = best.where(~F.col("best").eqNullSafe(F.col("stored")))
+        won.select("recording_id", "best.*", version_col).write.parquet(heads_path)
+
+        fresh = self.spark.read.schema(HEADS_SCHEMA).parquet(heads_path).select("recording_id", "export_id")
         samples = typed_samples(
             tracker.join(fresh.select("export_id"), "export_id", "left_semi"), self.params, fast_only=True
         ).select("export_id", "seq", "ts")
-        new_sprints = sprint_table(number_sprints(samples, ["export_id"], self.params), ["export_id"], self.params)
-        new_sprints = new_sprints.join(fresh, "export_id").select(*SPRINTS_SCHEMA.fieldNames())
-        stored.unionByName(new_sprints).write.parquet(os.path.join(new_dir, "sprints"))
-        marker = self.spark.createDataFrame([(version + 1, new_dir)], "version INT, version_dir STRING")
+        found = sprint_table(number_sprints(samples, ["export_id"], self.params), ["export_id"], self.params)
+        found.join(fresh, "export_id").select(*SPRINTS_SCHEMA.fieldNames(), version_col).write.parquet(sprints_path)
+        marker = self.spark.createDataFrame([(version, folder)], COMMITS_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self._commits)
-        return version + 1
+        return version
 
 
 def merge_in_order(history: SprintHistory, recordings: DataFrame, tracker: DataFrame, batches: int = 3) -> int:

@@ -87,3 +87,25 @@ def test_history_is_idempotent_and_ignores_older_exports(spark, scratch_dir):
     assert older.count() > 0
     h.merge(older, tracker)
     assert rows_of_spark(h.table()) == want
+
+
+def test_merge_writes_only_new_exports(spark, scratch_dir):
+    h = history.SprintHistory(spark, os.path.join(scratch_dir, "history"))
+
+    def merge(exports, speeds):
+        rows = spark.createDataFrame(exports, "recording_id long, export_id long, day int")
+        before = h._read("sprints", history.STORED_SCHEMA).count()
+        h.merge(rows.withColumn("exported_at", F.timestamp_seconds(F.col("day") * 86400)), _tracker(spark, speeds))
+        return h._read("sprints", history.STORED_SCHEMA).count() - before
+
+    assert h.table().count() == 0
+    assert merge([(1, 10, 1), (2, 20, 1)], {10: [8, 8], 20: [8, 8, 8]}) == 2
+    assert merge([(1, 11, 2), (2, 20, 1)], {11: [9, 9, 9], 20: [8, 8, 8]}) == 1
+    assert _sprints(h.table()) == [(11, 1, 2000), (20, 1, 2000)]
+    assert merge([(1, 10, 1)], {10: [8, 8]}) == 0
+    # Exported again under the same id, at a later time: read anew, counted once.
+    assert merge([(2, 20, 2)], {20: [8, 8]}) == 1
+    assert _sprints(h.table()) == [(11, 1, 2000), (20, 1, 1000)]
+    # The newest export has no sprint, so its recording has none any more.
+    assert merge([(1, 12, 3)], {12: [1, 1]}) == 0
+    assert _sprints(h.table()) == [(20, 1, 1000)]
