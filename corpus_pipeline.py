@@ -26,10 +26,13 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that can be told; a text without letters has none."""
+    """Keep documents in a language that can be told; a text without letters has none.
+
+    Where no document names its language, every text with letters stays.
+    """
     trees = spark.sparkContext.broadcast(language_id.train(docs))
     found = language_id.predict(F.col("text"), trees)["lang"]
-    return docs.where(found != language_id.UNDETERMINED)
+    return docs.where(~found.eqNullSafe(language_id.UNDETERMINED))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,10 +66,15 @@ class ContextTrees:
             total += self.bits.reshape(-1, len(self.languages)).take(rows, axis=0).sum(axis=0, dtype=np.float64)
         return total
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language with the shortest code and its share of the likelihood."""
+    def predict(self, text: str | None) -> tuple[str | None, float]:
+        """The language with the shortest code and its share of the likelihood.
+
+        Null if no language was learned.
+        """
         if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
@@ -94,11 +99,12 @@ def fit(counts: pd.DataFrame) -> ContextTrees:
     """Context trees from gram counts, with escapes to the next shorter context.
 
     In a context seen n times with d different successors, a successor seen c
-    times has probability c / (n + d), and the escape d / (n + d).
+    times has probability c / (n + d), and the escape d / (n + d). Without
+    counts there are no trees.
     """
     languages = sorted(counts["lang"].unique())
     if not languages:
-        raise ValueError("no labelled text to learn a language from")
+        return ContextTrees([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
     grams, lang = counts["gram"].to_numpy(), counts["lang"].map(languages.index).to_numpy()
     data = np.stack([grams >> shift & 255 for shift in (24, 16, 8, 0)])
     seen = np.union1d(np.unique(data), [GAP])
@@ -144,7 +150,10 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> Co
 
 
 def predict(text: Column, trees: Broadcast) -> Column:
-    """``lang, score`` of each text; ``und`` and 0 for null or a text without a letter."""
+    """``lang, score`` of each text; ``und`` and 0 for null or a text without a letter.
+
+    With trees learned from no labelled text, any other text has a null language.
+    """
 
     @F.pandas_udf("lang string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
