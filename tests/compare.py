@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = (
     "players",
@@ -33,6 +34,8 @@ def _norm(v):
         return "nan"
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
