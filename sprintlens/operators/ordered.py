@@ -13,16 +13,21 @@ def with_previous(
     bucket: Column,
     value: str,
     out: str,
+    copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row per ``keys`` in ``order``.
 
     ``bucket`` must not decrease along ``order`` (for example a time slice
     when ordering by time). Rows are windowed per (keys, bucket); the first
     row of a slice takes the last value of the previous non-empty slice from
-    a one-row-per-slice summary, so no task holds a whole key.
+    a one-row-per-slice summary, so no task holds a whole key. With
+    ``copies``, rows that repeat ``keys`` and ``order`` are equal and count
+    once; they share a slice, so the one shuffle by slice serves for this too.
     """
     # The keys travel as one never-null struct, so missing keys form a group.
     local = df.withColumn("_key", F.struct(*keys)).withColumn("_b", F.coalesce(bucket, F.lit(0)))
+    if copies:
+        local = local.repartition("_key", "_b").dropDuplicates(["_key", "_b", *order])
     w = Window.partitionBy("_key", "_b").orderBy(*order)
     local = local.withColumn("_lprev", F.lag(value).over(w)).withColumn(
         "_lfirst", F.lag(F.lit(1)).over(w).isNull()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.config import DEFAULT, SprintParams
-from sprintlens.functions import elapsed_ms, epoch_ms
+from sprintlens.functions import elapsed_ms, epoch_ms, serial_to_timestamp
 from sprintlens.operators.ordered import with_previous
 from sprintlens.plans import common, oracle
 from sprintlens.sources.tracker import typed_samples
@@ -17,12 +17,15 @@ def time_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.samples(spark, data_dir)
 
 
-def complete_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples with both a time and a speed: the input of sprint detection."""
+def complete_samples(spark: SparkSession, data_dir: str, copies: bool = False) -> DataFrame:
+    """Samples with both a time and a speed: the input of sprint detection.
+
+    With ``copies``, repeated lines stay.
+    """
     raw = common.tracker(spark, data_dir).where(
         F.col("excel_timestamp").isNotNull() & F.col("speed").isNotNull()
     )
-    return typed_samples(raw).where(F.col("ts").isNotNull() & F.col("speed_kmh").isNotNull())
+    return typed_samples(raw, copies=copies).where(F.col("ts").isNotNull() & F.col("speed_kmh").isNotNull())
 
 
 def fast_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,40 +71,30 @@ def recording_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: stored rows, distinct samples, repeated rows, samples sharing a time."""
     raw = common.tracker(spark, data_dir)
-    stored = raw.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    s = typed_samples(raw.select("export_id", "seq", "excel_timestamp", F.lit(None).cast("double").alias("speed")))
-    per_sample = s.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_samples"))
-    shared = (
-        s.where(F.col("ts").isNotNull())
-        .groupBy("export_id", "ts")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("export_id")
-        .agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("n_shared_time"))
-    )
-    out = stored.join(per_sample, "export_id", "left").join(shared, "export_id", "left")
-    return out.select(
-        "export_id",
-        "n_rows",
-        F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"),
-        (F.col("n_rows") - F.coalesce("n_samples", F.lit(0))).cast("long").alias("n_repeated_rows"),
-        F.coalesce("n_shared_time", F.lit(0)).cast("long").alias("n_shared_time"),
+    lines = raw.select("export_id", "seq", serial_to_timestamp(F.col("excel_timestamp")).alias("ts"))
+    samples = lines.groupBy("export_id", "seq").agg(F.first("ts").alias("ts"), F.count(F.lit(1)).alias("copies"))
+    times = samples.groupBy("export_id", "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("rows"))
+    shared = F.when(F.col("ts").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)
+    return times.groupBy("export_id").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("n").alias("n_samples"),
+        (F.sum("rows") - F.sum("n")).alias("n_repeated_rows"),
+        F.sum(shared).alias("n_shared_time"),
     )
 
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct samples with a non-null time and their epoch milliseconds."""
+    """Stored lines with a time and its epoch milliseconds, repeated lines included."""
     raw = common.tracker(spark, data_dir).where(F.col("excel_timestamp").isNotNull())
-    s = typed_samples(raw.select("export_id", "seq", "excel_timestamp", F.lit(None).cast("double").alias("speed")))
-    return s.where(F.col("ts").isNotNull()).select("export_id", "seq", "ts").withColumn(
-        "_ms", epoch_ms(F.col("ts"))
-    )
+    lines = raw.select("export_id", "seq", serial_to_timestamp(F.col("excel_timestamp")).alias("ts"))
+    return lines.where(F.col("ts").isNotNull()).withColumn("_ms", epoch_ms(F.col("ts")))
 
 
 def out_of_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports whose times run backward in file order, with the count and largest drop."""
-    s = _timed(spark, data_dir)
+    s = _timed(spark, data_dir).drop("ts")
     prev = with_previous(
-        s, ["export_id"], ["seq"], F.floor(F.col("seq") / F.lit(DEFAULT.bucket_rows)), "_ms", "_prev"
+        s, ["export_id"], ["seq"], F.floor(F.col("seq") / F.lit(DEFAULT.bucket_rows)), "_ms", "_prev", copies=True
     )
     back = prev.where(F.col("_ms") < F.col("_prev"))
     return back.groupBy("export_id").agg(
@@ -121,6 +114,7 @@ def signal_gaps(spark: SparkSession, data_dir: str, min_gap_ms: int = 1000) -> D
         F.floor(F.col("_ms") / F.lit(DEFAULT.bucket_ms)),
         "ts",
         "gap_start",
+        copies=True,
     )
     return (
         prev.withColumn("gap_ms", elapsed_ms(F.col("gap_start"), F.col("ts")))

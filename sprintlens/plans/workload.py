@@ -38,10 +38,10 @@ def sprint_speed_zones(spark: SparkSession, data_dir: str, zones: dict[str, floa
 
     A sample lasts until the next one, by time, then by line.
     """
-    s = complete_samples(spark, data_dir).withColumn("_ms", epoch_ms(F.col("ts")))
+    s = complete_samples(spark, data_dir, copies=True).withColumn("_ms", epoch_ms(F.col("ts")))
     s = s.select("export_id", "seq", "_ms", F.struct("_ms", "speed_kmh").alias("_now"))
     slices = F.floor(F.col("_ms") / F.lit(DEFAULT.bucket_ms))
-    steps = with_previous(s, ["export_id"], ["_ms", "seq"], slices, "_now", "_before")
+    steps = with_previous(s, ["export_id"], ["_ms", "seq"], slices, "_now", "_before", copies=True)
     lasted = F.col("_ms") - F.col("_before._ms")
     spent = (
         steps.where(lasted <= LOST_MS)
@@ -85,11 +85,11 @@ def run_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``run`` counts in :data:`UNITS_PER_METRE`, and is 0 for the last sample and where the signal was lost.
     """
-    s = complete_samples(spark, data_dir)
+    s = complete_samples(spark, data_dir, copies=True)
     # Walked backwards, so that the previous row is the next sample.
     back = s.select("export_id", "speed_kmh", (-epoch_ms(F.col("ts"))).alias("_back"), (-F.col("seq")).alias("_line"))
     slices = F.floor(F.col("_back") / F.lit(DEFAULT.bucket_ms))
-    steps = with_previous(back, ["export_id"], ["_back", "_line"], slices, "_back", "_next")
+    steps = with_previous(back, ["export_id"], ["_back", "_line"], slices, "_back", "_next", copies=True)
     lasted = F.col("_back") - F.col("_next")
     run = F.round(F.col("speed_kmh") * 1000).cast("long") * F.when(lasted <= LOST_MS, lasted).otherwise(0)
     return steps.select("export_id", (-F.col("_back")).alias("ms"), "speed_kmh", run.alias("run"))

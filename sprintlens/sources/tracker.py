@@ -15,6 +15,7 @@ def typed_samples(
     keys: tuple[str, ...] = ("export_id",),
     extra: tuple[str, ...] = (),
     fast_only: bool = False,
+    copies: bool = False,
 ) -> DataFrame:
     """Samples as ``(*keys, seq, ts, speed_kmh, *extra)``, one row per (keys, seq).
 
@@ -22,7 +23,8 @@ def typed_samples(
     in a map-side partial aggregate before any shuffle. With ``fast_only``
     only samples with a time and a speed at or above ``params.min_kmh`` are
     kept; a loose bound on the raw m/s column is added so the filter reaches
-    the Parquet scan, and the exact test on the rounded speed follows.
+    the Parquet scan, and the exact test on the rounded speed follows. With
+    ``copies`` repeated lines stay, for a caller whose next shuffle removes them.
     """
     df = tracker
     if fast_only:
@@ -37,7 +39,7 @@ def typed_samples(
     )
     if fast_only:
         df = df.where(F.col("ts").isNotNull() & (F.col("speed_kmh") >= F.lit(params.min_kmh)))
-    return dedupe_samples(df, list(keys))
+    return df if copies else dedupe_samples(df, list(keys))
 
 
 def dedupe_samples(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Plan shape: pushed-down filters, pruned scans, no Python in batch plans, shared shuffles."""
 
-from sprintlens.plans import samples, sessions, sprints
+from sprintlens.plans import samples, sessions, sprints, workload
 from tests.conftest import data_dir
 
 
@@ -52,3 +52,14 @@ def test_session_reports_scan_each_table_once(spark):
         assert plan.count(f"{table}.parquet") == 1, table
     plan = _executed(sprints.sprints(spark, d))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_ordered_samples_are_scanned_and_shuffled_once(spark):
+    for query in (samples.signal_gaps, samples.out_of_order_exports, workload.peak_running_periods):
+        plan = _executed(query(spark, data_dir("0.001")))
+        assert plan.count("FileScan parquet") == 1, query.__name__
+        assert "ReusedExchange" in plan, query.__name__
+
+
+def test_repeated_lines_are_counted_in_one_scan(spark):
+    assert _executed(samples.duplicate_sample_rows(spark, data_dir("0.001"))).count("FileScan parquet") == 1
