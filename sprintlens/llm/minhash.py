@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.llm.common import broadcast_if_small, stored, text_or_empty
@@ -28,10 +27,13 @@ LARGEST_REGISTER = (1 << 16) - 1
 #: Estimates near the limit err by 0.022 (one standard error); pairs estimated lower than the
 #: limit by more than this are not compared.
 ESTIMATE_MARGIN = 0.1
-#: Buckets up to this size are compared pair by pair, larger ones through hubs.
+#: Buckets up to this size are compared pair by pair, larger ones through a hub first.
 SMALL_BUCKET = 12
-#: Hubs of a large bucket in each further round.
-HUBS = 8
+#: Nodes, and shingles of all nodes, that a block of a large group holds on average at most.
+BLOCK_NODES = 1000
+BLOCK_SHINGLES = 250_000
+#: Shingles whose presence is held as a dense matrix at a time.
+COLUMNS = 4096
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,17 +146,10 @@ def small_bucket_pairs(buckets: DataFrame) -> DataFrame:
     return small.select(F.explode(pairs).alias("p")).select("p.a", "p.b")
 
 
-def hub_pairs(buckets: DataFrame, hubs: int, seed: int) -> DataFrame:
-    """``a, b``: nodes outside their bucket's main component, each with the bucket's hubs.
-
-    ``buckets`` has ``key, node, weight, component, main``. A bucket's nodes
-    are dealt into ``hubs`` parts by hash, and the node of each part that
-    meets most others over all bands is a hub.
-    """
-    part = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(hubs))
-    top = buckets.groupBy("key", part.alias("part")).agg(F.max(F.struct("weight", "node", "component")).alias("hub"))
-    loose = buckets.where("main is null or component != main").select("key", "node", "component")
-    met = loose.join(top.select("key", "hub"), "key").where("component != hub.component")
+def hub_pairs(buckets: DataFrame) -> DataFrame:
+    """``a, b``: every node with its bucket's hub, the node that meets most others over all bands."""
+    top = buckets.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    met = buckets.select("key", "node").join(top, "key").where("node != hub.node")
     return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
 
 
@@ -197,6 +192,100 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFra
     return joined.where(linked("text_a", "text_b")).select("a", "b")
 
 
+def open_buckets(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, component, first`` for the large buckets that hold several components; ``first`` is a bucket's smallest node."""
+    found = large.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    split = found.groupBy("key").agg(F.min("node").alias("first"), (F.min("component") != F.max("component")).alias("open"))
+    return stored(found.join(split.where("open"), "key").select("node", "component", "first").distinct(), "open-buckets")
+
+
+def node_blocks(apart: DataFrame, classes: DataFrame) -> DataFrame:
+    """``cluster, node, component, block, last``: nodes of overlapping buckets, dealt into blocks by hash.
+
+    The blocks of a cluster's largest component come after the others. A block
+    is to be compared with the blocks from 0 to ``last``, which leaves out
+    only pairs inside that component.
+    """
+    clusters = connected_components(apart.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    nodes = apart.select("node", "component").distinct().join(clusters.withColumnRenamed("component", "cluster"), "node")
+    nodes = stored(nodes.join(classes.select("node", "n_shingles"), "node"), "apart")
+    sizes = nodes.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
+    sizes = sizes.groupBy("cluster").agg(F.max(F.struct("n", "s", "component")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+
+    def blocks(n: Column, s: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_NODES, s / BLOCK_SHINGLES)).cast("int")
+
+    sizes = sizes.select(
+        "cluster",
+        F.col("main.component").alias("main"),
+        blocks(F.col("main.n"), F.col("main.s")).alias("n_main"),
+        blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s")).alias("n_other"),
+    )
+    in_main, dealt = F.col("component") == F.col("main"), F.xxhash64("node")
+    return nodes.join(sizes, "cluster").select(
+        "cluster",
+        "node",
+        "component",
+        F.when(in_main, F.col("n_other") + F.pmod(dealt, "n_main")).otherwise(F.pmod(dealt, "n_other")).cast("int").alias("block"),
+        (F.col("n_other") - 1 + F.when(in_main, 0).otherwise(F.col("n_main"))).alias("last"),
+    )
+
+
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many items each of the sets numbered ``left`` shares with each of those numbered ``right``."""
+    items, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(items, return_inverse=True, return_counts=True)
+    several = held > 1
+    owners, column = owners[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column)
+    owners, column = owners[order], column[order]
+    both = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, int(several.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        present = np.zeros((len(sets), COLUMNS), np.float32)
+        present[owners[part], column[part] - start] = 1
+        both += (present[left] @ present[right].T).astype(np.int64)
+    return both
+
+
+def joining_links(nodes: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """``a, b``: links that join all components which any link between two blocks joins.
+
+    ``nodes`` has ``node, component, block, items`` of one or two blocks. There
+    are fewer links than nodes, however many pairs are alike.
+    """
+    block, node = nodes["block"].to_numpy(), nodes["node"].to_numpy()
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    sets = [np.frombuffer(items, np.uint64) for items in nodes["items"]]
+    sizes = np.array([len(s) for s in sets])
+    both = overlaps(sets, left, right)
+    linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)
+    home, found = pd.factorize(nodes["component"])[0], []
+    for k in np.flatnonzero(linked.any(axis=1)):
+        others = right[linked[k]]
+        joined, first = np.unique(home[others], return_index=True)
+        found += [(node[left[k]], node[b]) for h, b in zip(joined, others[first]) if h != home[left[k]]]
+        home[np.isin(home, joined)] = home[left[k]]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def block_links(blocks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between components, from the full shingle sets of all blocks to be compared."""
+
+    @F.pandas_udf("binary")
+    def items(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: shingles(t).tobytes())
+
+    node = blocks.schema["node"].dataType.simpleString()
+    texts = texts.withColumnRenamed("doc_id", "node").join(blocks.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    held = stored(blocks.join(texts, "node").withColumn("items", items("text")).drop("text"), "block-sets")
+    other = F.explode(F.sequence(F.lit(0), "last")).alias("other")
+    met = held.select("cluster", "node", "component", "block", "items", other)
+    return met.groupBy("cluster", F.least("block", "other"), F.greatest("block", "other")).applyInPandas(
+        lambda nodes: joining_links(nodes, percent), f"a {node}, b {node}"
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -205,10 +294,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     reach; its row is kept. Texts with equal sets form one class, which is
     sketched and compared once. Classes that share a band of registers are
     candidates; the likelihood of their registers drops hopeless pairs, and
-    full sets confirm the rest. In a bucket too large for all pairs, every
-    class is compared with the one that meets most others. Classes that this
-    leaves outside the bucket's main component are compared with further hubs,
-    round after round, until a round finds no new link.
+    full sets confirm the rest. In a large bucket, every class is first
+    compared with the one that meets most others. Where this leaves several
+    components, the full sets of all classes in different components are
+    compared, block by block.
 
     Null and empty texts have no shingles and are linked with nothing.
     Repeated rows are answered each. Rows with a null id are linked with
@@ -236,13 +325,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
         likely = stored(likely_pairs(pairs, classes, percent / 100 - ESTIMATE_MARGIN), "likely-pairs")
         return stored(confirmed_pairs(likely, texts, percent), "near-links")
 
-    apart = large.withColumns({"component": F.col("node"), "main": F.lit(None)})
-    links = linked(small_bucket_pairs(buckets).unionByName(hub_pairs(apart, 1, seed=0)))
+    links = linked(small_bucket_pairs(buckets).unionByName(hub_pairs(large)))
     groups = stored(connected_components(links), "near-components")
-    for seed in itertools.count(1):
-        new = linked(hub_pairs(open_buckets(large, groups), HUBS, seed))
-        if new.isEmpty():
-            break
+    apart = open_buckets(large, groups)
+    if not apart.isEmpty():
+        new = stored(block_links(node_blocks(apart, classes), texts, percent), "block-links")
         merged = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)
         groups = stored(connected_components(merged), "near-components")
 
@@ -253,17 +340,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     )
 
 
-def open_buckets(large: DataFrame, groups: DataFrame) -> DataFrame:
-    """Large buckets that hold several components, with each node's and the main one."""
-    found = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = found.groupBy("key").agg(
-        F.max(F.struct("weight", "node", "component")).alias("top"),
-        (F.min("component") != F.max("component")).alias("open"),
-    )
-    main = split.where("open").select("key", F.col("top.component").alias("main"))
-    return stored(found.join(main, "key"), "open-buckets")
-
-
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal ``documents``, linked at a similarity of 0.85."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
