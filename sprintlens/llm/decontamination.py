@@ -1,4 +1,4 @@
-"""Benchmark passages in training texts, found through a positional inverted index."""
+"""Benchmark passages in training texts, found through their rarest words."""
 
 from __future__ import annotations
 
@@ -26,36 +26,40 @@ def item_phrases(items: DataFrame, size: int, id_col: str, text_col: str) -> Dat
     return phrases.select(F.md5(F.array_join("phrase", " ")).alias("phrase_id"), "phrase", "items")
 
 
-def term_postings(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``term, doc_id, pos``: where each of ``terms`` stands in the texts, counting words from 0."""
-    words = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(text_words(text_or_empty(text_col))).alias("pos", "word"))
-    return words.select("doc_id", "pos", F.xxhash64("word").alias("term")).join(broadcast_if_small(terms), "term")
+def term_counts(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
+    """``term, n``: how often each of ``terms`` stands in the texts, if at all."""
+    words = docs.select(F.explode(text_words(text_or_empty(text_col))).alias("word")).select(F.xxhash64("word").alias("term"))
+    return words.join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def rarest_terms(phrases: DataFrame, postings: DataFrame) -> DataFrame:
-    """``phrase_id, first, second``: each phrase's two rarest places as ``(n, offset, term)``.
+def phrase_anchors(phrases: DataFrame, counts: DataFrame, near: int) -> DataFrame:
+    """``phrase_id, phrase, offset, term``: each phrase's rarest places, of which every match has one.
 
-    Phrases with a term that has no posting cannot occur and are left out.
+    Where all but m words of a phrase are in place, so is one of any m + 1.
+    Words that no text holds are the rarest.
     """
-    frequency = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    places = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "word"))
-    places = places.withColumn("term", F.xxhash64("word")).join(frequency, "term", "left")
-    ranked = places.groupBy("phrase_id").agg(
+    places = phrases.select("phrase_id", "phrase", F.posexplode("phrase").alias("offset", "word"))
+    places = places.withColumn("term", F.xxhash64("word")).join(counts, "term", "left")
+    ranked = places.groupBy("phrase_id", "phrase").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term"))).alias("r")
     )
-    ranked = ranked.where("r[0].n > 0")
-    return ranked.select("phrase_id", F.col("r")[0].alias("first"), F.col("r")[F.least(F.size("r") - 1, F.lit(1))].alias("second"))
-
-
-def phrase_candidates(postings: DataFrame, rarest: DataFrame) -> DataFrame:
-    """``doc_id, start, phrase_id`` where both of a phrase's rarest terms stand in place."""
-
-    def shifted(which: str) -> DataFrame:
-        anchors = rarest.select("phrase_id", F.col(f"{which}.term").alias("term"), F.col(f"{which}.offset").alias("offset"))
-        found = postings.join(broadcast_if_small(anchors), "term")
-        return found.select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase_id").where("start >= 0")
-
-    return shifted("first").join(shifted("second"), ["doc_id", "start", "phrase_id"], "left_semi")
+    rarest = F.slice("r", F.lit(1), F.greatest(F.size("r") - near, F.lit(0)) + 1)
+    return ranked.select("phrase_id", "phrase", F.explode(rarest).alias("p")).select("phrase_id", "phrase", "p.offset", "p.term")
+
+
+def phrase_places(docs: DataFrame, anchors: DataFrame, size: int, near: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, start, phrase_id`` where at least ``near`` words of a phrase, or all of a shorter one, stand in place."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), text_words(text_or_empty(text_col)).alias("words"))
+    words = texts.select("doc_id", "words", F.posexplode("words").alias("pos", "word"))
+    first = F.greatest(F.col("pos") - (size - 1), F.lit(0))
+    around = F.slice("words", first + 1, F.lit(2 * size - 1)).alias("around")
+    words = words.select("doc_id", "pos", first.alias("first"), F.xxhash64("word").alias("term"), around)
+    met = words.join(broadcast_if_small(anchors), "term").withColumn("start", F.col("pos") - F.col("offset")).where("start >= 0")
+    same = sum(
+        F.coalesce(F.get("around", F.col("start") - F.col("first") + k) == F.get("phrase", F.lit(k)), F.lit(False)).cast("int")
+        for k in range(size)
+    )
+    return met.where(same >= F.least(F.size("phrase"), F.lit(near))).select("doc_id", "start", "phrase_id").distinct()
 
 
 def benchmark_matches(
@@ -71,11 +75,10 @@ def benchmark_matches(
     """For every row of ``docs``, the benchmark passages inside it.
 
     A passage is a window of ``size`` consecutive words of an item, or the
-    whole item if it is shorter. The postings of all test terms are stored;
-    each passage's two rarest terms are intersected at their offsets, and only
-    texts with such a meeting are compared word by word. A passage of which
-    at least ``near`` words stand in place, its two rarest included, is a
-    proximity match.
+    whole item if it is shorter. A passage of which at least ``near`` words
+    stand in place, whichever they are, is a proximity match. Each passage is
+    compared word by word wherever one of its rarest words stands, with as
+    many of these as it takes for every match to hold one.
 
     Returns ``doc_id, n_words, n_hit`` (words inside an exact match), ``items``
     (ids with an exact match, sorted as strings) and ``n_near`` (places that
@@ -85,9 +88,9 @@ def benchmark_matches(
     """
     phrases = stored(item_phrases(items, size, item_id_col, item_text_col), "test-phrases")
     terms = stored(phrases.select(F.explode("phrase").alias("w")).select(F.xxhash64("w").alias("term")).distinct(), "terms")
-    postings = stored(term_postings(docs, terms, id_col, text_col), "postings")
-    rarest = stored(rarest_terms(phrases, postings), "rarest-terms")
-    found = phrase_candidates(postings, rarest).join(broadcast_if_small(phrases), "phrase_id")
+    counts = stored(term_counts(docs, terms, text_col), "term-counts")
+    anchors = stored(phrase_anchors(phrases, counts, near), "anchors")
+    found = phrase_places(docs, anchors, size, near, id_col, text_col).join(broadcast_if_small(phrases), "phrase_id")
     places = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places")), "places")
 
     rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))

@@ -99,13 +99,23 @@ def test_benchmark_passages_are_found_whole(spark):
     docs = [
         (1, "x " + " ".join(words[:12]).upper() + " y"), (2, "a tiny, item here"), (3, " ".join(near)), (4, None), (5, ""),
         (6, "tiny other item"), (6, "tiny item"),
-        (7, "w4 w4 w4"),  # so the word that the near match lacks is not among the rarest
     ]
     found = decontamination.benchmark_matches(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     )
     got = sorted((r.doc_id, r.n_words, r.n_hit, r["items"], r.n_near) for r in found.collect())
+    # Texts 1 and 3 also hold eight or nine words of the windows that reach past the copied part.
     assert got == [
-        (1, 14, 12, ["1"], 0), (2, 4, 2, ["2"], 0), (3, 10, 0, [], 1), (4, 0, 0, [], 0), (5, 0, 0, [], 0), (6, 2, 2, ["2"], 0), (6, 3, 0, [], 0),
-        (7, 3, 0, [], 0),
+        (1, 14, 12, ["1"], 2), (2, 4, 2, ["2"], 0), (3, 10, 0, [], 2), (4, 0, 0, [], 0), (5, 0, 0, [], 0), (6, 2, 2, ["2"], 0), (6, 3, 0, [], 0),
     ]
+
+
+@pytest.mark.parametrize("changed", [(4,), (0, 9), (3, 4), (2, 3, 4)])
+def test_near_passages_are_found_whichever_words_differ(spark, changed):
+    words = [f"w{k}" for k in range(10)]
+    copy = ["other" if k in changed else w for k, w in enumerate(words)]
+    for more in ("", "w4 w4 w3", "w0 w1 w5 w6 w7 w8 w9"):
+        docs = spark.createDataFrame([(1, "x y " + " ".join(copy)), (2, more)], "doc_id long, text string")
+        items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+        got = {r.doc_id: (r.n_hit, r.n_near) for r in decontamination.benchmark_matches(docs, items).collect()}
+        assert got == {1: (0, int(len(changed) <= 2)), 2: (0, 0)}
