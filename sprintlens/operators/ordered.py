@@ -54,14 +54,17 @@ def with_row_number(
     order: list[str],
     bucket: Column,
     out: str = "row_no",
+    copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: 1, 2, ... per ``keys`` in ``order``, without one task per key.
 
     ``bucket`` must not decrease along ``order``. Rows are numbered within
     each (keys, bucket); a running sum of the slice sizes per key gives each
-    slice its offset.
+    slice its offset. ``copies`` is that of :func:`with_previous`.
     """
     local = df.withColumn("_key", F.struct(*keys)).withColumn("_b", F.coalesce(bucket, F.lit(0)))
+    if copies:
+        local = local.repartition("_key", "_b").dropDuplicates(["_key", "_b", *order])
     w = Window.partitionBy("_key", "_b").orderBy(*order)
     local = local.withColumn("_r", F.row_number().over(w))
     sizes = local.groupBy("_key", "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -73,6 +76,19 @@ def with_row_number(
     return joined.select(*df.columns, (F.col("_offset") + F.col("_r")).cast("long").alias(out))
 
 
+def in_slices(df: DataFrame, place: str, width: int, before: int = 0, after: int = 0) -> DataFrame:
+    """Cut rows into slices of ``width`` along ``place``, each with the rows around it.
+
+    A slice also gets the rows up to ``before`` ahead of its start and up to
+    ``after`` past its end, as guests. Adds ``slice`` and ``guest``. A window
+    over a slice then finds every row within reach of the slice's own rows.
+    """
+    at = F.col(place)
+    slices = F.array(*[F.floor(x / F.lit(width)) for x in (at, at + before, at - after)])
+    spread = df.select("*", F.explode(F.array_distinct(slices)).alias("slice"))
+    return spread.withColumn("guest", F.col("slice") != F.floor(at / F.lit(width)))
+
+
 def top_k(
     df: DataFrame,
     key: str,

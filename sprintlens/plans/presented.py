@@ -8,7 +8,7 @@ report has always used, so existing spreadsheets and macros keep working.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.config import DEFAULT
@@ -17,12 +17,11 @@ from sprintlens.functions import (
     format_fixed3,
     format_millis,
     millis_text,
-    mps_to_kmh,
-    serial_to_timestamp,
+    ms_to_timestamp,
     sprint_label,
 )
 from sprintlens.operators.ordered import with_row_number
-from sprintlens.operators.sessionize import long_only, sprint_table
+from sprintlens.operators.sessionize import long_only
 from sprintlens.plans import common, oracle
 from sprintlens.sources.tracker import typed_samples
 
@@ -54,6 +53,26 @@ def presented_time_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_speed_text(typed_samples(common.tracker(spark, data_dir)))
 
 
+def sprint_sample_cells() -> list[Column]:
+    """The text columns of the per-sample sprint sheet."""
+    return [
+        format_millis(F.col("ts")).alias("Excel Timestamp"),
+        format_fixed3(F.col("speed_kmh")).alias("Speed"),
+        sprint_label(F.col("sprint")).alias("Sprint"),
+        millis_text(F.col("to_next_ms")).alias("Cas_trvani_sprintu_s"),
+    ]
+
+
+def sprint_cells() -> list[Column]:
+    """The text columns of the sprint summary sheet."""
+    return [
+        sprint_label(F.col("sprint")).alias("Sprint"),
+        format_millis(F.col("start_time")).alias("Start_time"),
+        format_millis(F.col("end_time")).alias("End_time"),
+        millis_text(F.col("duration_ms")).alias("Total_time"),
+    ]
+
+
 def present_sprint_samples(
     numbered: DataFrame, key: str = "export_id", bucket_ms: int = DEFAULT.bucket_ms
 ) -> DataFrame:
@@ -67,14 +86,7 @@ def present_sprint_samples(
     rows = with_row_number(
         numbered.withColumn("_ms", ms), [key], ["_ms", "seq"], F.floor(F.col("_ms") / F.lit(bucket_ms))
     )
-    return rows.select(
-        key,
-        "row_no",
-        format_millis(F.col("ts")).alias("Excel Timestamp"),
-        format_fixed3(F.col("speed_kmh")).alias("Speed"),
-        sprint_label(F.col("sprint")).alias("Sprint"),
-        millis_text(F.col("to_next_ms")).alias("Cas_trvani_sprintu_s"),
-    )
+    return rows.select(key, "row_no", *sprint_sample_cells())
 
 
 def presented_sprint_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +100,7 @@ def present_sprints(sprints: DataFrame, key: str = "export_id") -> DataFrame:
     The window orders one export's sprints, at most one per 5 s of session.
     """
     w = Window.partitionBy(key).orderBy("end_time", "sprint")
-    return sprints.select(
-        key,
-        F.row_number().over(w).cast("long").alias("row_no"),
-        sprint_label(F.col("sprint")).alias("Sprint"),
-        format_millis(F.col("start_time")).alias("Start_time"),
-        format_millis(F.col("end_time")).alias("End_time"),
-        millis_text(F.col("duration_ms")).alias("Total_time"),
-    )
+    return sprints.select(key, F.row_number().over(w).cast("long").alias("row_no"), *sprint_cells())
 
 
 def presented_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,49 +113,58 @@ def presented_long_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_sprints(long_only(common.sprints(spark, data_dir), DEFAULT))
 
 
-def _widths(
-    sheet_df: DataFrame,
-    sheet: str,
-    columns: list[str],
-    exports: DataFrame | None = None,
-    key: str = "export_id",
-) -> DataFrame:
+def _cell_width(cell: Column) -> Column:
+    return F.coalesce(F.length(cell), F.lit(NULL_WIDTH))
+
+
+def _width_rows(widths: DataFrame, sheets: dict[str, dict[str, Column]], key: str = "export_id") -> DataFrame:
+    """One row for each column of ``sheets``, from the width of its widest cell (null: none)."""
+    entries = [
+        F.struct(
+            F.lit(sheet).alias("sheet"),
+            F.lit(column).alias("column_name"),
+            (F.greatest(F.coalesce(widest, F.lit(0)), F.lit(len(column))) + PADDING).cast("int").alias("width"),
+        )
+        for sheet, columns in sheets.items()
+        for column, widest in columns.items()
+    ]
+    return widths.select(key, F.inline(F.array(*entries)))
+
+
+def _widths(sheet_df: DataFrame, sheet: str, columns: list[str], key: str = "export_id") -> DataFrame:
     """Per export and column: 2 + the longest text, header included; NULL counts 4."""
-    agg = sheet_df.groupBy(key).agg(
-        *[F.max(F.coalesce(F.length(F.col(c)), F.lit(NULL_WIDTH))).alias(f"_w{i}") for i, c in enumerate(columns)]
-    )
-    if exports is not None:
-        agg = exports.join(agg, key, "left")
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                (F.greatest(F.coalesce(F.col(f"_w{i}"), F.lit(0)), F.lit(len(c))) + PADDING)
-                .cast("int")
-                .alias("width"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return agg.select(key, F.lit(sheet).alias("sheet"), F.inline(entries))
+    widest = sheet_df.groupBy(key).agg(*[F.max(_cell_width(F.col(c))).alias(f"_w{i}") for i, c in enumerate(columns)])
+    return _width_rows(widest, {sheet: {c: F.col(f"_w{i}") for i, c in enumerate(columns)}}, key)
 
 
 def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display width of every presented sheet column, per export."""
-    tracker = common.tracker(spark, data_dir)
-    numbered = common.numbered(spark, data_dir)
-    sprints = sprint_table(numbered, common.KEY)
-    with_sprints = sprints.select("export_id").distinct()
-    parts = [
-        _widths(time_speed_text(typed_samples(tracker)), *SHEETS["time_speed"]),
-        _widths(present_sprint_samples(numbered), *SHEETS["sprint_samples"]),
-        _widths(present_sprints(sprints), *SHEETS["sprints"]),
-        _widths(present_sprints(long_only(sprints)), *SHEETS["long_sprints"], exports=with_sprints),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Display width of every presented sheet column, per export.
+
+    All samples are read once for the time and speed sheet, and the fast ones
+    once for the three sprint sheets: their cells are measured per sprint, then
+    per export. Row order does not matter, and repeated lines are equally wide.
+    """
+    lines = time_speed_text(typed_samples(common.tracker(spark, data_dir), copies=True))
+    names = {k: SHEETS[k] for k in ("sprint_samples", "sprints", "long_sprints")}
+    samples = common.numbered(spark, data_dir)
+    cells = dict(zip(names["sprint_samples"][1], sprint_sample_cells()))
+    widest = {f"sample_{i}": F.max(_cell_width(cell)) for i, cell in enumerate(cells.values())}
+    per_sprint = samples.groupBy("export_id", "sprint").agg(
+        F.min(epoch_ms(F.col("ts"))).alias("start"), F.max(epoch_ms(F.col("ts"))).alias("end"), *[w.alias(c) for c, w in widest.items()]
+    )
+    per_sprint = per_sprint.withColumns(
+        {"start_time": ms_to_timestamp(F.col("start")), "end_time": ms_to_timestamp(F.col("end")), "duration_ms": F.col("end") - F.col("start")}
+    )
+    is_long = F.col("duration_ms") >= F.lit(DEFAULT.min_ms)
+    widths = [F.max(c).alias(c) for c in widest]
+    for i, cell in enumerate(sprint_cells()):
+        widths += [F.max(_cell_width(cell)).alias(f"sprint_{i}"), F.max(F.when(is_long, _cell_width(cell))).alias(f"long_{i}")]
+    sheets = {
+        sheet: {column: F.col(f"{prefix}_{i}") for i, column in enumerate(columns)}
+        for prefix, (sheet, columns) in zip(("sample", "sprint", "long"), names.values())
+    }
+    sprint_sheets = _width_rows(per_sprint.groupBy("export_id").agg(*widths), sheets)
+    return _widths(lines, *SHEETS["time_speed"]).unionByName(sprint_sheets)
 
 
 def raw_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Plan shape: pushed-down filters, pruned scans, no Python in batch plans, shared shuffles."""
 
-from sprintlens.plans import samples, sessions, sprints, workload
+from sprintlens.plans import presented, samples, sessions, sprints, workload
 from tests.conftest import data_dir
 
 
@@ -63,3 +63,8 @@ def test_ordered_samples_are_scanned_and_shuffled_once(spark):
 
 def test_repeated_lines_are_counted_in_one_scan(spark):
     assert _executed(samples.duplicate_sample_rows(spark, data_dir("0.001"))).count("FileScan parquet") == 1
+
+
+def test_widths_read_all_samples_once_and_fast_ones_once(spark):
+    plan = _executed(presented.column_widths(spark, data_dir("0.001")))
+    assert plan.count("FileScan parquet") == 2
