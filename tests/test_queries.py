@@ -2,7 +2,7 @@
 
 import pytest
 
-from sprintlens.plans import csv_exports, events, live, motion, presented, samples, sessions, sprint_detail, sprints, workload
+from sprintlens.plans import csv_exports, events, live, motion, pitch, presented, samples, sessions, sprint_detail, sprints, workload
 from sprintlens.sinks import history, report
 from sprintlens.streaming import live as live_stream
 from tests.compare import assert_same, duck, rows_of_spark
@@ -10,7 +10,7 @@ from tests.conftest import data_dir, data_root
 
 CASES = [
     (m, name)
-    for m in (samples, sprints, sessions, events, csv_exports, presented, live, workload, sprint_detail, motion)
+    for m in (samples, sprints, sessions, events, csv_exports, presented, live, workload, sprint_detail, motion, pitch)
     for name in sorted(dir(m))
     if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))
 ]

@@ -1,12 +1,13 @@
 """Report rewrites and sprint-history merges: replacement and idempotence."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from sprintlens.plans import sessions, sprints
-from sprintlens.sinks import history, report
+from sprintlens.plans import samples, sessions, sprints
+from sprintlens.sinks import history, report, speed_sketches
 from sprintlens.sources.tables import read_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
@@ -94,9 +95,9 @@ def test_merge_writes_only_new_exports(spark, scratch_dir):
 
     def merge(exports, speeds):
         rows = spark.createDataFrame(exports, "recording_id long, export_id long, day int")
-        before = h._read("sprints", history.STORED_SCHEMA).count()
+        before = h._read("rows", f"{h.COLUMNS}, version long").count()
         h.merge(rows.withColumn("exported_at", F.timestamp_seconds(F.col("day") * 86400)), _tracker(spark, speeds))
-        return h._read("sprints", history.STORED_SCHEMA).count() - before
+        return h._read("rows", f"{h.COLUMNS}, version long").count() - before
 
     assert h.table().count() == 0
     assert merge([(1, 10, 1), (2, 20, 1)], {10: [8, 8], 20: [8, 8, 8]}) == 2
@@ -109,3 +110,46 @@ def test_merge_writes_only_new_exports(spark, scratch_dir):
     # The newest export has no sprint, so its recording has none any more.
     assert merge([(1, 12, 3)], {12: [1, 1]}) == 0
     assert _sprints(h.table()) == [(20, 1, 1000)]
+
+
+def test_readers_open_few_folders_after_many_merges(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(history, "SNAPSHOT_EVERY", 3)
+    h = history.SprintHistory(spark, os.path.join(scratch_dir, "history"))
+    for k in range(8):
+        rows = spark.createDataFrame([(k % 5, k, k)], "recording_id long, export_id long, day int")
+        h.merge(rows.withColumn("exported_at", F.timestamp_seconds(F.col("day") * 86400)), _tracker(spark, {k: [8] * (k + 2)}))
+        assert len(h.folders()) <= 3
+    assert _sprints(h.table()) == [(k, 1, (k + 1) * 1000) for k in (3, 4, 5, 6, 7)]
+
+
+def test_season_sketches_stay_within_their_rank_error(spark, scratch_dir):
+    d = data_dir("0.01")
+    season = {(r.player_id, r.session_date): r for r in speed_sketches.season_speed_sketches(spark, d).collect()}
+    current = sessions.current_sessions(spark, d).dropna(subset=["player_id", "session_date"])
+    speeds = {}
+    for r in samples.complete_samples(spark, d).join(current, "export_id").select("player_id", "session_date", "speed_kmh").collect():
+        speeds.setdefault((r.player_id, r.session_date), []).append(r.speed_kmh)
+    assert season.keys() == speeds.keys()
+    for (player, day), row in season.items():
+        values = sorted(v for (p, at), vs in speeds.items() if p == player and at <= day for v in vs)
+        assert (row.n_samples, row.max_kmh) == (len(values), values[-1])
+        for q, found in ((0.5, row.p50_kmh), (0.9, row.p90_kmh), (0.99, row.p99_kmh)):
+            ranks = [k + 1 for k, v in enumerate(values) if v == found]
+            assert min(abs(k - math.ceil(q * len(values))) for k in ranks) <= 0.01 * len(values)
+
+
+def test_a_session_is_sketched_once_and_replaced_when_exported_again(spark, scratch_dir):
+    store = speed_sketches.SpeedSketches(spark, os.path.join(scratch_dir, "sketches"))
+
+    def merge(recording, export, day, speeds):
+        rows = spark.sql(
+            f"SELECT {recording}L AS recording_id, {export}L AS export_id, 7L AS player_id,"
+            f" DATE'2024-01-01' + {recording} AS session_date, timestamp_seconds({day} * 86400) AS exported_at"
+        )
+        store.merge(rows, _tracker(spark, {export: speeds}))
+        return [(r.n_samples, r.p50_kmh, r.max_kmh) for r in store.season().orderBy("session_date").collect()]
+
+    assert merge(1, 10, 1, [1, 2, 3]) == [(3, 7.2, 10.8)]
+    assert merge(1, 10, 1, [1, 2, 3]) == [(3, 7.2, 10.8)]
+    assert merge(2, 20, 1, [5, 5]) == [(3, 7.2, 10.8), (5, 10.8, 18.0)]
+    assert merge(1, 11, 2, [4]) == [(1, 14.4, 14.4), (3, 18.0, 18.0)]
