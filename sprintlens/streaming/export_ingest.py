@@ -1,106 +1,61 @@
 """Continuous ingest of raw export lines into the typed sample table.
 
-Lines arrive in any order and may be delivered twice. Repeats are dropped
-by (file_name, line_no); data lines that arrive before their file's header
-wait in per-file state until it does, so every line is parsed with its own
-header, and the state of a file shrinks to its header once it has arrived. Each micro-batch is parsed with the same column
-expressions as the batch ingest and written to its own folder, which a
-re-run of that batch after a restart overwrites; the checkpoint records
-which batches are done.
+Lines arrive in any order and may be delivered twice. Repeats are dropped by
+(file_name, line_no). Headers go to a small stored table, and data lines are
+joined with it; those whose header has not arrived yet wait in a table of
+their own until it does. So every line is parsed with its own file's header,
+by the same expressions as in the batch ingest, and the lines of one file are
+spread over many tasks. Each micro-batch writes its own folder of every table
+and reads only those of the batches before it. A re-run of a batch after a
+restart overwrites its folders; the checkpoint records which batches are done.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from sprintlens.sources import export_lines as el
 from sprintlens.streaming.sources import LINES_SCHEMA, checkpoint_path, folder_stream
 
+TABLES = {"headers": "file_name string, columns array<string>", "waiting": "file_name string, line_no long, line string"}
+#: Batch number of the lines that are given up when a feed is closed.
+CLOSING_BATCH = 999_999_999
 
-PAIRED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("header", T.StringType()),
-    ]
-)
-# Per file: its header once seen, and the data lines still waiting for it.
-PAIR_STATE = T.StructType(
-    [T.StructField("header", T.StringType()), T.StructField("pending", T.StringType())]
-)
-
-
-def _pair_with_header(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    header, pending = state.get if state.exists else (None, "[]")
-    rows = pd.concat(list(batches), ignore_index=True)
-    heads = rows.loc[rows["line_no"] == 1, "line"]
-    if header is None and len(heads):
-        header = heads.iloc[0]
-    data = rows.loc[rows["line_no"] > 1, ["line_no", "line"]]
-    waiting = pd.DataFrame(json.loads(pending), columns=["line_no", "line"])
-    data = pd.concat([waiting, data], ignore_index=True)
-    if header is None:
-        state.update((None, json.dumps(data.values.tolist())))
-        return
-    state.update((header, "[]"))
-    if len(data):
-        yield pd.DataFrame(
-            {
-                "file_name": key[0],
-                "line_no": data["line_no"].astype("int64"),
-                "line": data["line"],
-                "header": header,
-            }
-        )
-
-
-def paired_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's header line (append mode).
-
-    State per file is its header and the data lines that arrived before it;
-    once the header is known, later lines pass straight through.
-    """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
-    is_header = F.col("line_no") == 1
-    is_data = (F.col("line_no") > 1) & ~F.col("line").rlike(el.BLANK_PATTERN)
-    wanted = distinct.where(is_header | is_data)
-    paired = wanted.groupBy("file_name").applyInPandasWithState(
-        _pair_with_header, PAIRED_SCHEMA, PAIR_STATE, "append", "NoTimeout"
-    )
-    return paired.withColumn("columns", el.header_names(F.col("header"))).drop("header")
-
-
-def _write(typed_dir: str, bad_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fields = F.transform(F.split(F.col("line"), ",", -1), el._trim)
-        classified = batch.withColumn("fields", fields).withColumn(
-            "reason",
-            F.when(F.size("fields") != F.size("columns"), F.lit("field_count")).when(
-                F.exists(
-                    F.col("fields"),
-                    lambda f: ~(f.isin(*el.MISSING_TOKENS) | f.rlike(el.NUMBER_PATTERN)),
-                ),
-                F.lit("bad_value"),
-            ),
-        )
-        classified.persist()
+
+def _write(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(out_dir, table, f"batch={batch_id:09d}"))
+
+
+def _stored(spark: SparkSession, out_dir: str, table: str, before: int) -> DataFrame:
+    """The rows of ``table`` from batches below ``before``."""
+    rows = spark.read.schema(f"{TABLES[table]}, batch int").parquet(os.path.join(out_dir, table))
+    return rows.where(F.col("batch") < before).drop("batch")
+
+
+def _ingest(out_dir: str) -> Callable[[DataFrame, int], None]:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        arrived = batch.where("line_no = 1").select("file_name", el.header_names(F.col("line")).alias("columns"))
+        _write(arrived, out_dir, "headers", batch_id)
+        heads = _stored(spark, out_dir, "headers", batch_id + 1)
+        lines = el.data_lines(batch)
+        _write(lines.join(heads, "file_name", "left_anti"), out_dir, "waiting", batch_id)
+        released = _stored(spark, out_dir, "waiting", batch_id).join(arrived, "file_name", "left_semi")
+        ready = lines.join(heads, "file_name", "left_semi").unionByName(released)
+        classified = el.classify(ready, heads).persist()
         try:
-            name = f"batch={batch_id:09d}"
-            el.typed_rows(classified).write.mode("overwrite").parquet(os.path.join(typed_dir, name))
-            el.quarantined(classified).write.mode("overwrite").parquet(os.path.join(bad_dir, name))
+            _write(el.typed_rows(classified), out_dir, "typed", batch_id)
+            _write(el.quarantined(classified), out_dir, "quarantine", batch_id)
         finally:
             classified.unpersist()
+            batch.unpersist()
 
-    return write
+    return ingest
 
 
 def run_export_ingest(
@@ -108,18 +63,26 @@ def run_export_ingest(
 ) -> tuple[str, str]:
     """Ingest every file landed so far; returns the typed and quarantine folders."""
     lines = folder_stream(spark, landing_dir, LINES_SCHEMA, max_files_per_trigger)
-    typed_dir = os.path.join(out_dir, "typed")
-    bad_dir = os.path.join(out_dir, "quarantine")
     q = (
-        paired_lines(lines)
+        lines.dropDuplicates(["file_name", "line_no"])
         .writeStream.outputMode("append")
-        .foreachBatch(_write(typed_dir, bad_dir))
+        .foreachBatch(_ingest(out_dir))
         .option("checkpointLocation", checkpoint_path(out_dir, "ingest"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return typed_dir, bad_dir
+    return os.path.join(out_dir, "typed"), os.path.join(out_dir, "quarantine")
+
+
+def close_export_ingest(spark: SparkSession, out_dir: str) -> None:
+    """Quarantine the lines whose header never came, once no more lines will arrive.
+
+    Closing a feed again changes nothing.
+    """
+    heads = _stored(spark, out_dir, "headers", CLOSING_BATCH)
+    lines = _stored(spark, out_dir, "waiting", CLOSING_BATCH).join(heads, "file_name", "left_anti")
+    _write(el.quarantined(el.classify(lines, heads)), out_dir, "quarantine", CLOSING_BATCH)
 
 
 def read_typed(spark: SparkSession, typed_dir: str) -> DataFrame:

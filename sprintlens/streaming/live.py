@@ -178,7 +178,7 @@ def run_live_status(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
     return sink
 
 
-#: A vest whose samples fall so far behind the feed's watermark no longer counts as sprinting.
+#: A vest from which nothing has arrived for so long no longer counts as sprinting.
 SILENT_AFTER_MS = 30_000
 
 OPEN_SCHEMA = T.StructType(
@@ -206,7 +206,7 @@ def _open_sprint(max_gap_ms: int, min_kmh: float, silent_after_ms: int = SILENT_
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         player, start, last_fast, last = state.get if state.exists else (None, None, None, None)
         silent = state.hasTimedOut
-        pdf = pd.DataFrame({"player_id": [], "ms": [], "speed_kmh": []}) if silent else pd.concat(list(batches), ignore_index=True)
+        pdf = pd.DataFrame({"player_id": [], "ms": [], "speed_kmh": [], "seen_ms": []}) if silent else pd.concat(list(batches), ignore_index=True)
         players = pdf["player_id"].dropna()
         if len(players):
             player = int(players.iloc[-1])
@@ -225,7 +225,7 @@ def _open_sprint(max_gap_ms: int, min_kmh: float, silent_after_ms: int = SILENT_
             last_fast = top_fast if last_fast is None else max(last_fast, top_fast)
         state.update((player, start, last_fast, last))
         if not silent:
-            state.setTimeoutTimestamp(max(last + silent_after_ms, state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(int(pdf["seen_ms"].max()) + silent_after_ms)
         sprinting = not silent and last_fast is not None and last - last_fast <= max_gap_ms
 
         def to_ts(v):
@@ -246,31 +246,43 @@ def _open_sprint(max_gap_ms: int, min_kmh: float, silent_after_ms: int = SILENT_
     return step
 
 
-def live_open_sprint_stream(samples: DataFrame, params: SprintParams = DEFAULT) -> DataFrame:
+def live_open_sprint_stream(
+    samples: DataFrame, params: SprintParams = DEFAULT, silent_after_ms: int = SILENT_AFTER_MS
+) -> DataFrame:
     """At each refresh, whether each live session is sprinting now and since when.
 
     A session is sprinting when its latest fast sample is within the gap of
-    its latest sample, until the rest of the feed has moved on without it. State holds four numbers per session.
+    its latest sample, by its own vest's clock, until nothing has arrived from
+    it for a while. Time without arrivals is measured from when samples are
+    read, so no sample is too late to count, however far a vest lags behind
+    the others. State holds four numbers per session.
     """
-    current = samples.withWatermark("ts", "30 seconds")
+    current = samples.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", "1 second")
     s = current.where(F.col("recording_id") != F.lit(END_OF_FEED_ID)).select(
         "recording_id",
-        "ts",
+        "seen_at",
         "player_id",
+        F.unix_millis(F.col("seen_at")).alias("seen_ms"),
         F.unix_millis(F.col("ts")).alias("ms"),
         speed_kmh(F.col("speed")).alias("speed_kmh"),
     )
     return s.groupBy("recording_id").applyInPandasWithState(
-        _open_sprint(params.max_gap_ms, params.min_kmh), OPEN_SCHEMA, OPEN_STATE, "update", "EventTimeTimeout"
+        _open_sprint(params.max_gap_ms, params.min_kmh, silent_after_ms), OPEN_SCHEMA, OPEN_STATE, "update", "EventTimeTimeout"
     )
 
 
-def run_live_open_sprints(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = 1) -> str:
+def run_live_open_sprints(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = 1,
+    silent_after_ms: int = SILENT_AFTER_MS,
+) -> str:
     """Write one snapshot of the open sprints per micro-batch."""
     samples = folder_stream(spark, landing_dir, LIVE_SCHEMA, max_files_per_trigger)
     sink = os.path.join(out_dir, "open_sprints")
     q = (
-        live_open_sprint_stream(samples)
+        live_open_sprint_stream(samples, silent_after_ms=silent_after_ms)
         .writeStream.outputMode("update")
         .foreachBatch(_write_batch(sink))
         .option("checkpointLocation", checkpoint_path(out_dir, "open"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -95,14 +96,37 @@ def test_late_fast_sample_keeps_the_running_sprint(spark, scratch_dir):
     assert [(r.batch_id, r.sprint_ms) for r in snaps.orderBy("batch_id").collect()] == [(0, 10_000), (1, 10_100)]
 
 
-def test_silent_vest_stops_sprinting():
-    class State:
-        """What Spark hands over when a group has timed out."""
+def test_a_vest_far_behind_the_others_is_shown(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    _land(spark, landing, [(1, 600_000, 8.0), (1, 600_500, 8.0)])
+    live.run_live_open_sprints(spark, landing, out)
+    _land(spark, landing, [(1, 601_000, 8.0), (2, 0, 8.0), (2, 400, 8.0)])  # vest 2 is ten minutes behind
+    _land(spark, landing, [(2, 900, 8.0)])
+    snaps = spark.read.parquet(live.run_live_open_sprints(spark, landing, out)).where("recording_id = 2")
+    assert [(r.sprinting, r.sprint_ms) for r in snaps.orderBy("batch_id").collect()] == [(True, 400), (True, 900)]
+
 
-        exists, hasTimedOut, get = True, True, (7, 1000, 9000, 9000)
+def test_silent_vest_stops_sprinting(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    _land(spark, landing, [(1, 0, 8.0), (1, 500, 8.0)])
+    live.run_live_open_sprints(spark, landing, out, silent_after_ms=1)
+    time.sleep(2)
+    _land(spark, landing, [(2, 0, 1.0)])
+    snaps = spark.read.parquet(live.run_live_open_sprints(spark, landing, out, silent_after_ms=1))
+    rows = snaps.where("recording_id = 1").orderBy("batch_id").collect()
+    assert [r.sprinting for r in rows] == [True, False] and rows[-1].sprint_start is None
 
-        def update(self, value):
-            self.get = value
 
-    (row,) = live._open_sprint(5000, 25.2)((1,), iter([]), State())
-    assert not row["sprinting"][0] and row["sprint_start"][0] is None
+def test_lines_without_a_header_are_quarantined_at_the_end(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    schema = "file_name STRING, line_no BIGINT, line STRING"
+    # Invented lines: one file has no header, the other's comes last and its lines in many pieces.
+    pieces = [[("a.csv", n, f"{n}"), ("b.csv", n, f"{n}.5"), ("b.csv", 2, "2.5")] for n in (2, 3, 4)] + [[("b.csv", 1, "Speed")]]
+    for piece in pieces:
+        spark.createDataFrame(piece, schema).coalesce(1).write.mode("append").parquet(landing)
+        typed_dir, bad_dir = export_ingest.run_export_ingest(spark, landing, out)
+    for _ in range(2):
+        export_ingest.close_export_ingest(spark, out)
+    assert sorted((r.line_no, r.speed) for r in export_ingest.read_typed(spark, typed_dir).collect()) == [(2, 2.5), (3, 3.5), (4, 4.5)]
+    bad = export_ingest.read_quarantine(spark, bad_dir).collect()
+    assert sorted((r.file_name, r.line_no, r.reason) for r in bad) == [("a.csv", n, "field_count") for n in (2, 3, 4)]
