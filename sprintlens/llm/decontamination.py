@@ -1,13 +1,15 @@
-"""Benchmark passages in training texts, found through their rarest words."""
+"""Benchmark passages in training texts, found through a positional index of their words."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.llm.common import ascii_lower, broadcast_if_small, stored, text_or_empty
 from sprintlens.sources.tables import read_table
 
+#: Closes every text's list of words; no word is empty.
+END = ""
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -26,40 +28,45 @@ def item_phrases(items: DataFrame, size: int, id_col: str, text_col: str) -> Dat
     return phrases.select(F.md5(F.array_join("phrase", " ")).alias("phrase_id"), "phrase", "items")
 
 
-def term_counts(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
-    """``term, n``: how often each of ``terms`` stands in the texts, if at all."""
-    words = docs.select(F.explode(text_words(text_or_empty(text_col))).alias("word")).select(F.xxhash64("word").alias("term"))
-    return words.join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+def word_postings(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row, term, pos``: where each word of ``terms`` (``word, term``) stands in the texts.
+
+    ``row`` tells texts apart by id and content. The word :data:`END` closes
+    every text, so its place is the text's number of words.
+    """
+    text = text_or_empty(text_col)
+    row = F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content"))
+    words = docs.select(row.alias("row"), F.posexplode(F.array_append(text_words(text), F.lit(END))).alias("pos", "word"))
+    return words.join(broadcast_if_small(terms), "word").select("row", "term", "pos")
+
+
+def phrase_terms(phrases: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """``phrase_id, size, offset, term, rank``: each phrase's words, ranked from the shortest list of postings."""
+    counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    words = phrases.select("phrase_id", F.size("phrase").alias("size"), F.posexplode("phrase").alias("offset", "word"))
+    words = words.join(terms, "word").join(counts, "term", "left")
+    by_count = Window.partitionBy("phrase_id").orderBy(F.coalesce("n", F.lit(0)), "offset")
+    return words.select("phrase_id", "size", "offset", "term", F.row_number().over(by_count).alias("rank"))
 
 
-def phrase_anchors(phrases: DataFrame, counts: DataFrame, near: int) -> DataFrame:
-    """``phrase_id, phrase, offset, term``: each phrase's rarest places, of which every match has one.
+def phrase_places(postings: DataFrame, words: DataFrame, near: int) -> DataFrame:
+    """``row, start, phrase_id, size, same`` where at least ``near`` words of a phrase stand in place.
 
-    Where all but m words of a phrase are in place, so is one of any m + 1.
-    Words that no text holds are the rarest.
+    Of a phrase shorter than that, all must. Each list of postings is shifted
+    by its word's offset, so lists agree where a phrase starts. Where all but m
+    words are in place, so is one of any m + 1: the shortest lists give the
+    places to look at, and the others are intersected with these alone.
     """
-    places = phrases.select("phrase_id", "phrase", F.posexplode("phrase").alias("offset", "word"))
-    places = places.withColumn("term", F.xxhash64("word")).join(counts, "term", "left")
-    ranked = places.groupBy("phrase_id", "phrase").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term"))).alias("r")
-    )
-    rarest = F.slice("r", F.lit(1), F.greatest(F.size("r") - near, F.lit(0)) + 1)
-    return ranked.select("phrase_id", "phrase", F.explode(rarest).alias("p")).select("phrase_id", "phrase", "p.offset", "p.term")
-
-
-def phrase_places(docs: DataFrame, anchors: DataFrame, size: int, near: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, start, phrase_id`` where at least ``near`` words of a phrase, or all of a shorter one, stand in place."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), text_words(text_or_empty(text_col)).alias("words"))
-    words = texts.select("doc_id", "words", F.posexplode("words").alias("pos", "word"))
-    first = F.greatest(F.col("pos") - (size - 1), F.lit(0))
-    around = F.slice("words", first + 1, F.lit(2 * size - 1)).alias("around")
-    words = words.select("doc_id", "pos", first.alias("first"), F.xxhash64("word").alias("term"), around)
-    met = words.join(broadcast_if_small(anchors), "term").withColumn("start", F.col("pos") - F.col("offset")).where("start >= 0")
-    same = sum(
-        F.coalesce(F.get("around", F.col("start") - F.col("first") + k) == F.get("phrase", F.lit(k)), F.lit(False)).cast("int")
-        for k in range(size)
-    )
-    return met.where(same >= F.least(F.size("phrase"), F.lit(near))).select("doc_id", "start", "phrase_id").distinct()
+    shortest = words.where(F.col("rank") <= F.greatest(F.col("size") - near, F.lit(0)) + 1)
+    shortest = broadcast_if_small(stored(shortest.select("phrase_id", "offset", "term"), "shortest-lists"))
+    starts = postings.join(shortest, "term").select("row", (F.col("pos") - F.col("offset")).alias("start"), "phrase_id")
+    starts = stored(starts.where("start >= 0").distinct(), "phrase-starts")
+    asked = starts.join(broadcast_if_small(words.drop("rank")), "phrase_id").withColumn("pos", F.col("start") + F.col("offset"))
+    agreeing = broadcast_if_small(asked).join(postings, ["row", "term", "pos"])
+    # A bit for each word in place: rows stored twice have each posting twice.
+    same = F.bit_count(F.bit_or(F.expr("shiftleft(1L, offset)")))
+    found = agreeing.groupBy("row", "start", "phrase_id", "size").agg(same.alias("same"))
+    return found.where(F.col("same") >= F.least("size", F.lit(near)))
 
 
 def benchmark_matches(
@@ -74,43 +81,38 @@ def benchmark_matches(
 ) -> DataFrame:
     """For every row of ``docs``, the benchmark passages inside it.
 
-    A passage is a window of ``size`` consecutive words of an item, or the
-    whole item if it is shorter. A passage of which at least ``near`` words
-    stand in place, whichever they are, is a proximity match. Each passage is
-    compared word by word wherever one of its rarest words stands, with as
-    many of these as it takes for every match to hold one.
+    A passage is a window of ``size`` (up to 63) consecutive words of an item,
+    or the whole item if it is shorter. A passage of which at least ``near``
+    words stand in place, whichever they are, is a proximity match. Texts are
+    read once, into postings of the items' words; all matches come from these.
 
     Returns ``doc_id, n_words, n_hit`` (words inside an exact match), ``items``
     (ids with an exact match, sorted as strings) and ``n_near`` (places that
     match in part only). Null and empty texts have no words; repeated rows are
-    answered each; an item id that repeats counts once; a null doc_id is
-    never matched.
+    answered each; an item id that repeats counts once. Other columns are
+    ignored. An empty table gives no rows, and without items nothing matches.
     """
     phrases = stored(item_phrases(items, size, item_id_col, item_text_col), "test-phrases")
-    terms = stored(phrases.select(F.explode("phrase").alias("w")).select(F.xxhash64("w").alias("term")).distinct(), "terms")
-    counts = stored(term_counts(docs, terms, text_col), "term-counts")
-    anchors = stored(phrase_anchors(phrases, counts, near), "anchors")
-    found = phrase_places(docs, anchors, size, near, id_col, text_col).join(broadcast_if_small(phrases), "phrase_id")
-    places = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places")), "places")
-
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    rows = rows.join(places, "doc_id", "left").select("doc_id", "places", text_words(F.col("text")).alias("words"))
-
-    def agreeing(place: Column) -> Column:
-        there = F.slice("words", place["start"] + 1, F.size(place["phrase"]))
-        return F.size(F.filter(F.zip_with(there, place["phrase"], lambda a, b: a == b), lambda same: same))
-
-    places = F.coalesce("places", F.array().cast(places.schema["places"].dataType))
-    rows = rows.withColumn(
-        "seen", F.transform(places, lambda p: F.struct(p["start"].alias("start"), F.size(p["phrase"]).alias("size"), p["items"].alias("items"), agreeing(p).alias("same")))
-    ).withColumn("exact", F.filter("seen", lambda p: p["same"] == p["size"]))
-    hit = F.flatten(F.transform("exact", lambda p: F.sequence(p["start"], p["start"] + p["size"] - 1)))
+    words = phrases.select(F.explode("phrase").alias("word")).union(docs.sparkSession.createDataFrame([(END,)], "word string"))
+    terms = stored(words.distinct().withColumn("term", F.monotonically_increasing_id()), "terms")
+    postings = stored(word_postings(docs, terms, id_col, text_col), "postings")
+    found = phrase_places(postings, stored(phrase_terms(phrases, terms, postings), "phrase-terms"), near)
+    found = stored(found, "phrase-places")
+
+    exact = found.where("same = size")
+    covered = exact.select("row", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("pos"))
+    n_hit = covered.distinct().groupBy("row").agg(F.count(F.lit(1)).alias("n_hit"))
+    held = exact.select("row", "phrase_id").distinct().join(phrases.select("phrase_id", F.explode("items").alias("item")), "phrase_id")
+    held = held.groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    partly = found.where("same < size").groupBy("row").agg(F.count(F.lit(1)).cast("int").alias("n_near"))
+    ends = postings.join(F.broadcast(terms.where(F.col("word") == END)), "term")
+    rows = ends.join(n_hit, "row", "left").join(held, "row", "left").join(partly, "row", "left")
     return rows.select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("exact", lambda p: p["items"])))).alias("items"),
-        F.size(F.filter("seen", lambda p: (p["same"] < p["size"]) & (p["same"] >= near))).alias("n_near"),
+        F.col("row.doc_id").alias("doc_id"),
+        F.col("pos").cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near"),
     )
 
 
