@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.config import DEFAULT
-from sprintlens.functions import clean_name, epoch_ms, normalise_session_kind
+from sprintlens.functions import clean_name, epoch_ms, normalise_session_kind, serial_to_timestamp
 from sprintlens.operators.ordered import top_k
+from sprintlens.operators.sessionize import number_sprints, sprint_table
 from sprintlens.plans import common, oracle
 from sprintlens.sources.tables import read_table
 from sprintlens.sources.tracker import typed_samples
 
 TOP_K = 5
-# Roster tables are small (a squad list); above this many rows the join
-# falls back to a shuffle instead of broadcasting.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def _rank_key():
@@ -287,41 +285,33 @@ def export_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = typed_recordings(spark, data_dir)
     w = Window.partitionBy("recording_id").orderBy(_rank_key().desc())
     ranked = rec.select("recording_id", "export_id", F.row_number().over(w).alias("_r"))
-    later = ranked.where(F.col("_r") == 1).select("recording_id", F.col("export_id").alias("later_export_id"))
-    earlier = ranked.where(F.col("_r") == 2).select(
-        "recording_id", F.col("export_id").alias("earlier_export_id")
-    )
-    pairs = earlier.join(later, "recording_id")
-    span = _time_span(spark, data_dir)
-    sp = common.sprints(spark, data_dir)
-    e_sprints = sp.join(
-        pairs.select(F.col("earlier_export_id").alias("export_id"), "recording_id"), "export_id"
-    )
-    n_earlier = e_sprints.groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_earlier"))
-    bounds = pairs.join(
-        span.withColumnRenamed("export_id", "earlier_export_id"), "earlier_export_id", "left"
-    ).select("recording_id", "later_export_id", "_first_ms", "_last_ms")
-    l_sprints = sp.join(
-        bounds.withColumnRenamed("later_export_id", "export_id"), "export_id"
+    pairs = ranked.where("_r <= 2").groupBy("recording_id").agg(
+        F.max(F.when(F.col("_r") == 2, F.col("export_id"))).alias("earlier_export_id"),
+        F.max(F.when(F.col("_r") == 1, F.col("export_id"))).alias("later_export_id"),
+    ).where("earlier_export_id is not null")
+    roles = pairs.select(
+        "recording_id",
+        F.posexplode(F.array("earlier_export_id", "later_export_id")).alias("is_later", "export_id"),
     )
+    # Only re-exported sessions' samples are looked at, before any sprint is found.
+    raw = common.tracker(spark, data_dir).join(roles.select("export_id"), "export_id", "left_semi")
+    ms = epoch_ms(serial_to_timestamp(F.col("excel_timestamp")))
+    span = raw.groupBy("export_id").agg(F.min(ms).alias("_first_ms"), F.max(ms).alias("_last_ms"))
+    span = span.join(pairs.select("recording_id", F.col("earlier_export_id").alias("export_id")), "export_id").drop("export_id")
+    fast = typed_samples(raw, fast_only=True).select("export_id", "seq", "ts")
+    found = sprint_table(number_sprints(fast, common.KEY), common.KEY).join(roles, "export_id").join(span, "recording_id", "left")
     starts = epoch_ms(F.col("start_time"))
-    n_later = (
-        l_sprints.where((starts >= F.col("_first_ms")) & (starts <= F.col("_last_ms")))
-        .groupBy("recording_id")
-        .agg(F.count(F.lit(1)).alias("n_later"))
-    )
-    later_keys = l_sprints.select("recording_id", "start_time", "end_time").distinct()
-    n_shared = (
-        e_sprints.join(later_keys, ["recording_id", "start_time", "end_time"], "left_semi")
-        .groupBy("recording_id")
-        .agg(F.count(F.lit(1)).alias("n_shared"))
+    in_span = (F.col("is_later") == 1) & (starts >= F.col("_first_ms")) & (starts <= F.col("_last_ms"))
+    # One row per distinct sprint of a session, with the exports that have it.
+    times = found.groupBy("recording_id", "start_time", "end_time").agg(
+        F.count_if(F.col("is_later") == 0).alias("earlier"), F.count_if(F.col("is_later") == 1).alias("later"), F.count_if(in_span).alias("in_span")
     )
-    out = (
-        pairs.join(n_earlier, "recording_id", "left")
-        .join(n_later, "recording_id", "left")
-        .join(n_shared, "recording_id", "left")
+    counts = times.groupBy("recording_id").agg(
+        F.sum("earlier").alias("n_earlier"),
+        F.sum("in_span").alias("n_later"),
+        F.sum(F.when(F.col("later") > 0, F.col("earlier")).otherwise(0)).alias("n_shared"),
     )
-    return common.zero_fill(out, ["n_earlier", "n_later", "n_shared"]).select(
+    return common.zero_fill(pairs.join(counts, "recording_id", "left"), ["n_earlier", "n_later", "n_shared"]).select(
         "recording_id", "earlier_export_id", "later_export_id", "n_earlier", "n_later", "n_shared"
     )
 

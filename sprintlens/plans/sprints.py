@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.config import DEFAULT, SprintParams
+from sprintlens.functions import epoch_ms
 from sprintlens.operators.sessionize import long_only, number_sprints, sprint_table
 from sprintlens.plans import common, oracle
 from sprintlens.sources.tracker import typed_samples
@@ -41,15 +42,10 @@ def sprint_peak_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sprint_recovery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from the end of each sprint to the start of the next one in its export."""
-    s = common.sprints(spark, data_dir)
-    a = s.select("export_id", "sprint", F.col("end_time").alias("_end"))
-    b = s.select(
-        "export_id", (F.col("sprint") - 1).alias("sprint"), F.col("start_time").alias("_next_start")
-    )
-    return a.join(b, ["export_id", "sprint"], "inner").select(
-        "export_id",
-        "sprint",
-        F.timestamp_diff("MILLISECOND", F.col("_end"), F.col("_next_start")).alias("recovery_ms"),
+    fast = common.numbered(spark, data_dir, with_speed=False)
+    # The gap before a sprint's first sample is the recovery after the sprint before it.
+    return fast.where(F.col("gap_ms") > F.lit(DEFAULT.max_gap_ms)).select(
+        "export_id", (F.col("sprint") - 1).alias("sprint"), F.col("gap_ms").alias("recovery_ms")
     )
 
 
@@ -74,21 +70,19 @@ def sprint_threshold_sweep(
     )
     keys = ["export_id", "min_kmh"]
     numbered = number_sprints(per_level, keys, params)
-    counts_fast = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_fast"))
-    counts_sprints = (
-        sprint_table(numbered, keys, params)
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_sprints"),
-            F.count_if(F.col("duration_ms") >= F.lit(params.min_ms)).alias("n_long"),
-        )
+    ms = epoch_ms(F.col("ts"))
+    per_sprint = numbered.groupBy(*keys, "sprint").agg(F.count(F.lit(1)).alias("n"), (F.max(ms) - F.min(ms)).alias("duration_ms"))
+    counts = per_sprint.groupBy(*keys).agg(
+        F.sum("n").alias("n_fast"),
+        F.count(F.lit(1)).alias("n_sprints"),
+        F.count_if(F.col("duration_ms") >= F.lit(params.min_ms)).alias("n_long"),
     )
     grid = (
         raw.select("export_id")
         .distinct()
         .withColumn("min_kmh", F.explode(levels))
     )
-    out = grid.join(counts_fast, keys, "left").join(counts_sprints, keys, "left")
+    out = grid.join(counts, keys, "left")
     return common.zero_fill(out, ["n_fast", "n_sprints", "n_long"]).select(
         "export_id", "min_kmh", "n_fast", "n_sprints", "n_long"
     )
