@@ -25,7 +25,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Strings that could be a credential, and words that make their surroundings sensitive.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
+LETTER = re.compile("[A-Za-z]")
 SENSITIVE = re.compile(
     r"access|auth|bearer|cert|client|cookie|credential|key|login|passphrase|passw|private|pwd|secret|session|signature|token",
     re.A | re.I,
@@ -33,12 +33,19 @@ SENSITIVE = re.compile(
 CONTEXT = 200
 SENSITIVE_WITHIN = 60
 #: Bytes that a candidate must add to its compressed surroundings, for each of its characters.
-LEAST_NOVELTY = 0.6
+#: Random letters and digits add 0.7 (six bits) or more, names made of known words less.
+LEAST_NOVELTY = 0.7
 #: Identifiers and words that code around a credential tends to hold. The compressor knows them beforehand.
 IDENTIFIERS = """
 import export public private static const return function class string value name type config settings
 environment localhost username password passwd secret token api_key apikey access_key_id client_id
 client_secret authorization bearer session cookie signature certificate private_key public_key
+application component controller service handler manager factory builder provider repository module package
+interface implementation abstract instance object request response server connection retries timeout maximum
+minimum default enabled disabled update create delete insert select where order count index number message error
+warning exception result output input storage backend frontend database table column record document process
+processing pipeline network security authentication permission account user profile view expiration refresh
+reset middleware internal external international information location responsible ability ization
 connection_string database_url https://www.example.com/index.html application/json content-type
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000 11111111 12345678 xxxxxxxxxxxxxxxx
 """
@@ -69,29 +76,39 @@ class Novelty:
 
     def __init__(self, identifiers: str = IDENTIFIERS):
         primed = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compress = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False).compress
+        self.compress = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False).compress
 
     def __call__(self, around: str, candidate: str) -> float:
         """Bytes that ``candidate`` adds after its surroundings, for each of its characters."""
+        if candidate.isupper():
+            candidate = candidate.lower()  # constants are named with the same words
         known = around.encode()
         added = len(self.compress(known + candidate.encode())) - len(self.compress(known))
         return added / len(candidate)
 
 
 def novel_secrets(text: str, shaped: list[Span], novelty: Novelty) -> list[Span]:
-    """Incompressible strings near a sensitive word, outside the spans found by shape."""
-    found = []
+    """Incompressible strings in a sensitive context, outside the spans found by shape.
+
+    A context is sensitive if it names something secret close before or after
+    the string, or if the string follows one that was reported, as the lines
+    of a private key and the entries of a list do.
+    """
+    found, last = [], -SENSITIVE_WITHIN - 1
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not (DIGIT.search(m[0]) and LETTER.search(m[0])):
-            continue
-        if not SENSITIVE.search(text, max(0, start - SENSITIVE_WITHIN), start):
+        if not (
+            start - last <= SENSITIVE_WITHIN
+            or SENSITIVE.search(text, max(0, start - SENSITIVE_WITHIN), start)
+            or SENSITIVE.search(text, end, end + SENSITIVE_WITHIN)
+        ):
             continue
-        if any(s.start < end and start < s.end for s in shaped):
+        if not LETTER.search(m[0]) or any(s.start < end and start < s.end for s in shaped):
             continue
         around = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
         if novelty(around, m[0]) >= LEAST_NOVELTY:
             found.append(Span(start, 3, end))
+            last = end
     return found
 
 
@@ -116,7 +133,7 @@ def scan_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``doc_id, found`` for every row of ``docs``; see :func:`find_secrets`.
 
     Texts are scanned whole. Repeated rows are answered each; other columns
-    are ignored.
+    are ignored. An empty table gives no rows.
     """
     return docs.select(F.col(id_col).alias("doc_id"), find_secrets(F.col(text_col)).alias("found"))
 

@@ -69,6 +69,31 @@ def test_blocks_reach_aliases_and_allow_wins(spark):
     assert got[5][:2] == got[6][:2] == ("", "") and got[7][:3] == ("bad.example", "", None)
 
 
+@pytest.mark.parametrize(
+    "target,whole",
+    [
+        ("https://x.test/y#z", "https://x.test/y"), ("//x.test/y", "http://x.test/y"), ("/y/z", "http://site.test/y/z"), ("z?k=1", "http://site.test/a/b/z?k=1"),
+        ("../z", "http://site.test/a/z"), ("./../../../z/.", "http://site.test/z/"), ("?k=2", "http://site.test/a/b/c?k=2"),
+        ("#top", None), ("", None), ("mailto:a@x.test", None),
+    ],
+)
+def test_targets_are_seen_from_their_page(spark, target, whole):
+    row = spark.createDataFrame([(target, "http://site.test/a/b/c?q=1")], "target string, url string")
+    assert row.select(url_rules.resolved(F.col("target"), F.col("url"))).first()[0] == whole
+
+
+def test_blocks_reach_pages_through_relative_targets(spark):
+    pages = [  # made-up addresses
+        (1, "http://site.test/a/b#part", '<link rel=canonical href="../bad/x">', 1), (1, "http://site.test/a/b#part", "", 1),
+        (2, "http://www.site.test/bad/x.html", None, 1), (3, "http://site.test/fine", "long " * 50_000, 1),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, rule int")
+    rules = spark.createDataFrame([("site.test/bad/", "block")], "rule string, verdict string")
+    found = sorted((r.page_id, r.verdict) for r in url_rules.judge_pages(table, rules).collect())
+    assert found == [(1, "block"), (1, "block"), (2, "block"), (3, "allow")]
+    assert url_rules.judge_pages(table.where("false"), rules).collect() == []
+
+
 def test_events_fold_into_final_messages(spark):
     events = [  # a made-up log: deltas, a retry, an edit, an event delivered twice
         (1, 1, 0, "message", "user", "Hi"), (1, 2, 1, "delta", "assistant", "He"), (1, 3, 1, "delta", None, "llo"),
