@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import text_or_empty
+from sprintlens.llm.common import free_name, text_or_empty
 from sprintlens.sources.tables import read_table
 
 #: Characters below this one are split by a pattern that spells out their kinds.
@@ -290,11 +290,16 @@ def round_trip(text: Column, codec: Broadcast) -> Column:
 def tokenize_documents(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens``; columns of these names are replaced.
 
-    Every row is encoded whole. Null and empty texts have no tokens, and
-    repeated rows are encoded each.
+    Every row is encoded whole, and its ids are decoded again: the job stops
+    if they do not give back the text. Null and empty texts have no tokens,
+    and repeated rows are encoded each. An empty table gives no rows.
     """
-    codec = broadcast_codec(docs.sparkSession, ranks_path)
-    out = docs.withColumn("token_ids", encode(text_or_empty(text_col), codec))
+    codec, passed = broadcast_codec(docs.sparkSession, ranks_path), free_name(docs)
+    text = text_or_empty(text_col)
+    out = docs.withColumn(passed, round_trip(text, codec))
+    whole = F.col(passed)["decoded"] == text.cast("binary")
+    ids = F.when(whole, F.col(passed)["token_ids"]).otherwise(F.raise_error(F.lit("token ids do not decode to their text")).cast("binary"))
+    out = out.withColumn("token_ids", ids).drop(passed)
     return out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

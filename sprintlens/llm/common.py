@@ -28,6 +28,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have: longer than any of its own."""
+    return max(df.columns, key=len) + "_"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 

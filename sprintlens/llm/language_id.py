@@ -20,6 +20,8 @@ SAMPLE_ROWS = 20_000
 NODE_COUNT = 30
 UNDETERMINED = "und"
 GAP = ord(" ")
+#: A text is foreign if every language codes it in so many bits more than no model at all.
+FOREIGN_BITS = 100
 #: Bytes scored at once; bounds a task's memory for texts of any length.
 BLOCK = 1 << 19
 
@@ -80,6 +82,22 @@ class ContextTrees:
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
 
+    def knows(self, text: str | None) -> bool:
+        """Whether the text may be in a learned language.
+
+        It must have a letter, and some language must code it about as shortly
+        as symbols of equal length, which no model needs to know. A few odd
+        words are no proof of a foreign language. Without languages, every
+        text with a letter passes.
+        """
+        if not text or not any(map(str.isalpha, text)):
+            return False
+        if not self.languages:
+            return True
+        plain = (len(folded(text)) - ORDER) * np.log2(self.bits.shape[1])
+        return bool(self.code_lengths(text).min() <= plain + FOREIGN_BITS)
+
+
 def gram_counts(sample: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     """``lang, gram, n``: runs of four folded bytes, as numbers, counted for each language."""
 
@@ -163,6 +181,17 @@ def predict(text: Column, trees: Broadcast) -> Column:
     return predicted(text)
 
 
+def in_known_language(text: Column, trees: Broadcast) -> Column:
+    """Whether each text may be in a learned language; see :meth:`ContextTrees.knows`."""
+
+    @F.pandas_udf("boolean")
+    def known(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([trees.value.knows(text) for text in texts], dtype=bool)
+
+    return known(text)
+
+
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
     """Rows kept from training, by a checksum of their id."""
     return F.crc32(F.col(id_col).cast("string")) % folds == 0
