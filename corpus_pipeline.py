@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.llm import bpe, language_id
-from sprintlens.llm.common import stored
+from sprintlens.llm.common import free_name, stored
 from sprintlens.llm.decontamination import benchmark_matches
 from sprintlens.llm.exact_dedup import exact_duplicates
 from sprintlens.llm.minhash import near_duplicates
@@ -21,18 +21,20 @@ from sprintlens.sources.tables import read_table
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, null matching null."""
-    ids = ids.select(F.col("doc_id").alias("wanted"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    wanted = free_name(docs)
+    ids = ids.select(F.col("doc_id").alias(wanted))
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(wanted)), "left_semi")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that can be told; a text without letters has none.
+    """Keep documents in a language of the corpus.
 
-    Where no document names its language, every text with letters stays.
+    Texts without letters go, and so do texts that no language's context trees
+    code any shorter than chance. Where no document names its language, every
+    text with letters stays.
     """
     trees = spark.sparkContext.broadcast(language_id.train(docs))
-    found = language_id.predict(F.col("text"), trees)["lang"]
-    return docs.where(~found.eqNullSafe(language_id.UNDETERMINED))
+    return docs.where(language_id.in_known_language(F.col("text"), trees))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids and their number."""
+    """Add each document's token ids, which are decoded again to prove them, and their number."""
     return bpe.tokenize_documents(docs, bpe.default_ranks())
 
 
