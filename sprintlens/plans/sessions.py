@@ -24,7 +24,7 @@ from sprintlens.sources.tracker import typed_samples
 TOP_K = 5
 
 
-def _rank_key():
+def rank_key():
     """Order of exports within a session: latest exported_at, then larger id."""
     return F.struct(
         F.col("exported_at").isNotNull(),
@@ -44,7 +44,7 @@ def _current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One aggregate over typed recordings: each session's current export row."""
     rec = typed_recordings(spark, data_dir)
     return rec.groupBy("recording_id").agg(
-        F.max_by(F.struct(*SESSION_COLUMNS), _rank_key()).alias("_cur"),
+        F.max_by(F.struct(*SESSION_COLUMNS), rank_key()).alias("_cur"),
         F.count(F.lit(1)).alias("n_exports"),
     )
 
@@ -283,7 +283,7 @@ def session_kind_sprint_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a re-export changed: the previous and current export's sprints compared."""
     rec = typed_recordings(spark, data_dir)
-    w = Window.partitionBy("recording_id").orderBy(_rank_key().desc())
+    w = Window.partitionBy("recording_id").orderBy(rank_key().desc())
     ranked = rec.select("recording_id", "export_id", F.row_number().over(w).alias("_r"))
     pairs = ranked.where("_r <= 2").groupBy("recording_id").agg(
         F.max(F.when(F.col("_r") == 2, F.col("export_id"))).alias("earlier_export_id"),

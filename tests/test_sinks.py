@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintlens.plans import samples, sessions, sprints
-from sprintlens.sinks import history, report, speed_sketches
+from sprintlens.sinks import archive, history, report, speed_sketches
 from sprintlens.sources.tables import read_table
-from tests.compare import rows_of_spark
-from tests.conftest import data_dir
+from tests.compare import assert_same, duck, rows_of_spark
+from tests.conftest import data_dir, data_root
 
 
 def _tracker(spark, speeds):
@@ -153,3 +153,29 @@ def test_a_session_is_sketched_once_and_replaced_when_exported_again(spark, scra
     assert merge(1, 10, 1, [1, 2, 3]) == [(3, 7.2, 10.8)]
     assert merge(2, 20, 1, [5, 5]) == [(3, 7.2, 10.8), (5, 10.8, 18.0)]
     assert merge(1, 11, 2, [4]) == [(1, 14.4, 14.4), (3, 18.0, 18.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_matches_sql(spark, folder):
+    d = os.path.join(data_root(), folder)
+    assert_same(archive.season_sprint_archive(spark, d), duck(d), archive.SEASON_SPRINT_ARCHIVE_SQL)
+
+
+def test_archive_replaces_recordings_and_tells_what_exports_lack(spark, scratch_dir):
+    def run(exports):
+        schema = "recording_id long, export_id long, player_id long, session_date date, delivery string, file_name string, exported_at timestamp"
+        recordings = spark.createDataFrame([(r, e, 7, None, d, f, None) for r, e, d, f in exports], schema)
+        # Made-up lines: one file lacks its speeds, one has an unreadable line.
+        lines = [("a.csv", 1, "Speed, Excel Timestamp"), ("a.csv", 2, "8,45292.5"), ("a.csv", 3, "fast,45292.5"), ("b.csv", 1, "Excel Timestamp")]
+        tracker = _tracker(spark, {1: [8, 8, 8], 2: [9, 9]})
+        tables = archive.build_archive(recordings, tracker, spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+        archive.write_archive(tables, os.path.join(scratch_dir, "archive"))
+        return [archive.read_archive(spark, os.path.join(scratch_dir, "archive"), name, tables) for name in ("sprints", "exports", "quarantine")]
+
+    found, exports, bad = run([(10, 1, "typed", "x"), (20, 5, "csv", "a.csv"), (30, 6, "csv", "b.csv"), (40, 9, "typed", "y")])
+    assert _sprints(found) == [(1, 1, 2000), (5, 1, 0)]
+    state = {r.recording_id: (r.has_data, r.has_time, r.has_speed) for r in exports.collect()}
+    assert state == {10: (True,) * 3, 20: (True,) * 3, 30: (False, True, False), 40: (False,) * 3}
+    assert [(r.recording_id, r.line_no) for r in bad.collect()] == [(20, 3)]
+    again, _, bad = run([(10, 2, "typed", "x"), (20, 6, "csv", "b.csv")])
+    assert _sprints(again) == [(2, 1, 1000)] and bad.count() == 0
