@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark import Broadcast
@@ -26,6 +26,7 @@ PRIOR_TEXTS = 1.0
 LEAST_ODDS, LEAST_Z = 2.5, 4.0
 #: Word beginnings of so many letters are tokens too, so inflected and compound forms count.
 STARTS = range(4, 13)
+REMEMBERED_WORDS = 200_000
 #: Expected chance segments per document up to which a passage is reported.
 REPORTED_E = 0.05
 #: Expected chance segments at which a document's score is one half.
@@ -43,15 +44,20 @@ class Lexicon:
 
     odds: dict[str, float]
     rest: float
+    #: Scores of words met so far; null for those without odds of their own.
+    known: dict[str, float | None] = field(default_factory=dict, repr=False, compare=False)
 
     def hits(self, words: list[str]) -> list[tuple[int, float]]:
         """``(word number, score)`` of the words with odds of their own, or with a beginning that has."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
         found = []
         for place, word in enumerate(words):
-            for token in reversed(tokens(word)):
-                if token in self.odds:
-                    found.append((place, self.odds[token]))
-                    break
+            if word not in self.known:
+                token = next((t for t in reversed(tokens(word)) if t in self.odds), None)
+                self.known[word] = self.odds.get(token)
+            if self.known[word] is not None:
+                found.append((place, self.known[word]))
         return found
 
 
