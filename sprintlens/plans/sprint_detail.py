@@ -32,9 +32,9 @@ def known(column: str) -> Column:
     return F.col(column).isNotNull() & ~F.isnan(column)
 
 
-def sprint_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sprint's points on the pitch in order of time, and the metres covered."""
-    spans = common.sprints(spark, data_dir).select(
+def routes_of(sprints: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """``export_id, sprint, route, distance_m`` for the given rows of the sprint table."""
+    spans = sprints.select(
         "export_id", "sprint", epoch_ms(F.col("start_time")).alias("start"), epoch_ms(F.col("end_time")).alias("end")
     )
     spans = spans.withColumn("slice", F.explode(F.sequence(time_slice(F.col("start")), time_slice(F.col("end")))))
@@ -53,6 +53,11 @@ def sprint_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("export_id", "sprint", route.alias("route"), "distance_m")
 
 
+def sprint_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sprint's points on the pitch in order of time, and the metres covered."""
+    return routes_of(common.sprints(spark, data_dir), spark, data_dir)
+
+
 def sprint_heart_rate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate at each sprint's start and end and a minute later, and how far it fell."""
     in_order = Window.partitionBy("export_id").orderBy("sprint")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # splits skewed partitions at run time; UTC keeps zoned timestamps stable.
@@ -58,3 +58,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     base = shared_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Later steps start from the files, so a lost executor costs only its own
+    tasks, and the rows are computed once however often they are used.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
