@@ -11,6 +11,7 @@ from sprintlens.operators.ordered import with_previous
 from sprintlens.plans import common, oracle
 from sprintlens.plans.samples import complete_samples
 from sprintlens.plans.sessions import LATEST_EXPORTS_SQL, current_sessions
+from sprintlens.sources.tracker import typed_samples
 
 #: Zones and the speed in km/h from which each begins.
 ZONES = {"walk": 0.0, "jog": 7.2, "run": 14.4, "high_speed": 19.8, "sprint": 25.2}
@@ -80,44 +81,52 @@ def known(column: str) -> Column:
     return F.nullif(F.col(column), F.lit(float("nan")))
 
 
-def run_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``export_id, ms, speed_kmh, run``: complete samples with the distance run until the next one.
+#: Slices of lines that lack a time or a speed come after all slices of time.
+TIMELESS_SLICE = 1 << 40
+
+
+def run_lines(samples: DataFrame) -> DataFrame:
+    """Typed lines, each once, with ``ms`` and ``run``, the distance run until the next complete sample.
 
-    ``run`` counts in :data:`UNITS_PER_METRE`, and is 0 for the last sample and where the signal was lost.
+    ``run`` counts in :data:`UNITS_PER_METRE`, and is 0 for the last sample and
+    where the signal was lost. Lines without a time or a speed have a null ``ms``
+    and run nothing.
     """
-    s = complete_samples(spark, data_dir, copies=True)
+    complete = F.col("ts").isNotNull() & F.col("speed_kmh").isNotNull()
     # Walked backwards, so that the previous row is the next sample.
-    back = s.select("export_id", "speed_kmh", (-epoch_ms(F.col("ts"))).alias("_back"), (-F.col("seq")).alias("_line"))
-    slices = F.floor(F.col("_back") / F.lit(DEFAULT.bucket_ms))
+    back = samples.select("*", F.when(complete, -epoch_ms(F.col("ts"))).alias("_back"), (-F.col("seq")).alias("_line")).drop("ts", "seq")
+    untimed = TIMELESS_SLICE - F.floor(F.col("_line") / F.lit(DEFAULT.bucket_rows))
+    slices = F.coalesce(F.floor(F.col("_back") / F.lit(DEFAULT.bucket_ms)), untimed)
     steps = with_previous(back, ["export_id"], ["_back", "_line"], slices, "_back", "_next", copies=True)
     lasted = F.col("_back") - F.col("_next")
     run = F.round(F.col("speed_kmh") * 1000).cast("long") * F.when(lasted <= LOST_MS, lasted).otherwise(0)
-    return steps.select("export_id", (-F.col("_back")).alias("ms"), "speed_kmh", run.alias("run"))
+    return steps.select("*", (-F.col("_back")).alias("ms"), run.alias("run")).drop("_back", "_line", "_next")
+
+
+def run_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``export_id, ms, speed_kmh, run``: complete samples with the distance run until the next one."""
+    return run_lines(complete_samples(spark, data_dir, copies=True)).select("export_id", "ms", "speed_kmh", "run")
 
 
 def session_workload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per session's current export: distance, fast running, top speed, load, heart rate, sprints."""
-    raw = common.tracker(spark, data_dir)
-    lines = raw.groupBy("export_id", "seq").agg(*[F.first(known(c)).alias(c) for c in ("odometer", "player_load", "heart_rate")])
-    totals = lines.groupBy("export_id").agg(
-        F.max("odometer").alias("distance_m"),
-        F.max("player_load").alias("player_load"),
-        F.avg("heart_rate").alias("mean_hr"),
-        F.max("heart_rate").alias("max_hr"),
-    )
+    readings = ("odometer", "player_load", "heart_rate")
+    lines = run_lines(typed_samples(common.tracker(spark, data_dir), extra=readings, copies=True))
 
     def metres_from(kmh: float) -> Column:
         return F.sum(F.when(F.col("speed_kmh") >= kmh, F.col("run")).otherwise(0)) / UNITS_PER_METRE
 
-    running = run_samples(spark, data_dir).groupBy("export_id").agg(
+    totals = lines.groupBy("export_id").agg(
+        F.max(known("odometer")).alias("distance_m"),
         metres_from(HIGH_SPEED_KMH).alias("high_speed_m"),
         metres_from(DEFAULT.min_kmh).alias("sprint_m"),
-        F.max("speed_kmh").alias("top_kmh"),
+        F.max(F.when(F.col("ms").isNotNull(), F.col("speed_kmh"))).alias("top_kmh"),
+        F.max(known("player_load")).alias("player_load"),
+        F.avg(known("heart_rate")).alias("mean_hr"),
+        F.max(known("heart_rate")).alias("max_hr"),
     )
     sprints = common.export_totals(common.sprints(spark, data_dir)).select("export_id", "n_sprints", "n_long")
-    out = current_sessions(spark, data_dir)
-    for part in (totals, running, sprints):
-        out = out.join(part, "export_id", "left")
+    out = current_sessions(spark, data_dir).join(totals, "export_id", "left").join(sprints, "export_id", "left")
     return common.zero_fill(out, ["high_speed_m", "sprint_m", "n_sprints", "n_long"]).select(
         "recording_id", "export_id", "player_id", "session_date", "distance_m", "high_speed_m", "sprint_m",
         "top_kmh", "player_load", "mean_hr", "max_hr", "n_sprints", "n_long",

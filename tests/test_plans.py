@@ -68,3 +68,8 @@ def test_repeated_lines_are_counted_in_one_scan(spark):
 def test_widths_read_all_samples_once_and_fast_ones_once(spark):
     plan = _executed(presented.column_widths(spark, data_dir("0.001")))
     assert plan.count("FileScan parquet") == 2
+
+
+def test_workload_reads_all_samples_once_and_fast_ones_once(spark):
+    plan = _executed(workload.session_workload_report(spark, data_dir("0.001")))
+    assert plan.count("tracker_samples.parquet") == 2
