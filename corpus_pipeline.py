@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.llm import bpe, language_id
-from sprintlens.llm.common import free_name, stored
+from sprintlens.llm.common import free_name
 from sprintlens.llm.decontamination import benchmark_matches
 from sprintlens.llm.exact_dedup import exact_duplicates
 from sprintlens.llm.minhash import near_duplicates
+from sprintlens.session import stored
 from sprintlens.sources.tables import read_table
 
 
