@@ -7,8 +7,6 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintlens.session import new_work_dir
-
 #: Up to so many rows of a narrow table are copied to every task.
 BROADCAST_ROWS = 200_000
 
@@ -31,14 +29,3 @@ def ascii_lower(text: Column) -> Column:
 def free_name(df: DataFrame) -> str:
     """A column name that ``df`` does not have: longer than any of its own."""
     return max(df.columns, key=len) + "_"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor costs only its own
-    tasks, and the rows are computed once however often they are used.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

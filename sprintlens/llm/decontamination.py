@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import ascii_lower, broadcast_if_small, stored, text_or_empty
+from sprintlens.llm.common import ascii_lower, broadcast_if_small, text_or_empty
+from sprintlens.session import stored
 from sprintlens.sources.tables import read_table
 
 #: Closes every text's list of words; no word is empty.

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import ascii_lower, stored, text_or_empty
+from sprintlens.llm.common import ascii_lower, text_or_empty
+from sprintlens.session import stored
 from sprintlens.sources.tables import read_table
 
 

@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import broadcast_if_small, stored, text_or_empty
+from sprintlens.llm.common import broadcast_if_small, text_or_empty
 from sprintlens.llm.components import connected_components
+from sprintlens.session import stored
 from sprintlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5

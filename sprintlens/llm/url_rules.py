@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import ascii_lower, broadcast_if_small, stored
+from sprintlens.llm.common import ascii_lower, broadcast_if_small
 from sprintlens.llm.components import connected_components
+from sprintlens.session import stored
 from sprintlens.sources.tables import read_table
 
 #: (rule, verdict); a rule is a host followed by the start of a path.
