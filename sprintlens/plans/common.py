@@ -11,12 +11,25 @@ from sprintlens.sources.tables import read_table
 from sprintlens.sources.tracker import typed_samples
 
 KEY = ["export_id"]
+#: Samples that one task puts in order; a larger table gets more tasks, not larger ones.
+TASK_SAMPLES = 200_000
 
 
 def tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracker_samples")
 
 
+def sample_tasks(spark: SparkSession, data_dir: str) -> int:
+    """How many tasks share the work when every sample has to be put in order.
+
+    Spark merges small shuffled parts up to a size in compressed bytes. Samples
+    compress so well that a task would then sort millions of them, so such
+    shuffles are given this number. Counting reads only the files' footers.
+    """
+    rows = tracker(spark, data_dir).count()
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_SAMPLES))
+
+
 def samples(spark: SparkSession, data_dir: str, params: SprintParams = DEFAULT) -> DataFrame:
     """Every distinct sample: export_id, seq, ts, speed_kmh."""
     return typed_samples(tracker(spark, data_dir), params)

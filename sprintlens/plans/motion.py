@@ -104,7 +104,8 @@ def regular_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         "export_id", "seq", serial_to_epoch_ms(F.col("excel_timestamp")).alias("ms"),
         speed_kmh(F.col("speed")).alias("speed_kmh"), "latitude", "longitude",
     ).where("ms is not null")
-    rows = in_slices(rows, "ms", DEFAULT.bucket_ms, BRIDGED_MS, BRIDGED_MS).repartition("export_id", "slice")
+    rows = in_slices(rows, "ms", DEFAULT.bucket_ms, BRIDGED_MS, BRIDGED_MS)
+    rows = rows.repartition(common.sample_tasks(spark, data_dir), "export_id", "slice")
     times = rows.groupBy("export_id", "slice", "guest", "ms").agg(
         *[F.min_by(c, F.when(known(c), F.col("seq"))).alias(c) for c in values]
     )

@@ -1,6 +1,10 @@
 """Plan shape: pushed-down filters, pruned scans, no Python in batch plans, shared shuffles."""
 
-from sprintlens.plans import presented, samples, sessions, sprints, workload
+import re
+
+import pytest
+
+from sprintlens.plans import common, motion, presented, samples, sessions, sprints, workload
 from tests.conftest import data_dir
 
 
@@ -61,6 +65,22 @@ def test_ordered_samples_are_scanned_and_shuffled_once(spark):
         assert "ReusedExchange" in plan, query.__name__
 
 
+IN_ORDER = [
+    motion.regular_samples,
+]
+
+
+@pytest.mark.parametrize("query", IN_ORDER)
+def test_more_samples_get_more_tasks(spark, monkeypatch, query):
+    monkeypatch.setattr(common, "TASK_SAMPLES", 50)
+    d = data_dir("0.001")
+    least = common.tracker(spark, d).count() / 50
+    assert least > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_slice = re.findall(r"Exchange hashpartitioning\([^\n]*(?:slice|_b)#\d+L?, (\d+)\), (\w+)", _executed(query(spark, d)))
+    assert by_slice
+    assert all(int(tasks) >= least and kind == "REPARTITION_BY_NUM" for tasks, kind in by_slice), by_slice
+
+
 def test_repeated_lines_are_counted_in_one_scan(spark):
     assert _executed(samples.duplicate_sample_rows(spark, data_dir("0.001"))).count("FileScan parquet") == 1
 
