@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _together(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one task, of ``tasks`` in all if that is given."""
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def with_previous(
     df: DataFrame,
     keys: list[str],
@@ -14,6 +19,7 @@ def with_previous(
     value: str,
     out: str,
     copies: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row per ``keys`` in ``order``.
 
@@ -23,11 +29,14 @@ def with_previous(
     a one-row-per-slice summary, so no task holds a whole key. With
     ``copies``, rows that repeat ``keys`` and ``order`` are equal and count
     once; they share a slice, so the one shuffle by slice serves for this too.
+    ``tasks`` says how many tasks the slices are dealt to.
     """
     # The keys travel as one never-null struct, so missing keys form a group.
     local = df.withColumn("_key", F.struct(*keys)).withColumn("_b", F.coalesce(bucket, F.lit(0)))
+    if copies or tasks:
+        local = _together(local, tasks, "_key", "_b")
     if copies:
-        local = local.repartition("_key", "_b").dropDuplicates(["_key", "_b", *order])
+        local = local.dropDuplicates(["_key", "_b", *order])
     w = Window.partitionBy("_key", "_b").orderBy(*order)
     local = local.withColumn("_lprev", F.lag(value).over(w)).withColumn(
         "_lfirst", F.lag(F.lit(1)).over(w).isNull()
@@ -38,9 +47,8 @@ def with_previous(
     pos = F.struct(*[F.col(c) for c in order], *others)
     summary = local.groupBy("_key", "_b").agg(F.max_by(value, pos).alias("_blast"))
     ws = Window.partitionBy("_key").orderBy("_b")
-    summary = summary.select("_key", "_b", F.lag("_blast").over(ws).alias("_bprev")).repartition(
-        "_key", "_b"
-    )
+    summary = summary.select("_key", "_b", F.lag("_blast").over(ws).alias("_bprev"))
+    summary = _together(summary, tasks, "_key", "_b")
     joined = local.join(summary, on=["_key", "_b"], how="inner")
     return joined.select(
         *df.columns,

@@ -85,29 +85,24 @@ def known(column: str) -> Column:
 TIMELESS_SLICE = 1 << 40
 
 
-def run_lines(samples: DataFrame) -> DataFrame:
+def run_lines(samples: DataFrame, tasks: int | None = None) -> DataFrame:
     """Typed lines, each once, with ``ms`` and ``run``, the distance run until the next complete sample.
 
     ``run`` counts in :data:`UNITS_PER_METRE`, and is 0 for the last sample and
     where the signal was lost. Lines without a time or a speed have a null ``ms``
-    and run nothing.
+    and run nothing. The work is dealt to so many ``tasks``.
     """
     complete = F.col("ts").isNotNull() & F.col("speed_kmh").isNotNull()
     # Walked backwards, so that the previous row is the next sample.
     back = samples.select("*", F.when(complete, -epoch_ms(F.col("ts"))).alias("_back"), (-F.col("seq")).alias("_line")).drop("ts", "seq")
     untimed = TIMELESS_SLICE - F.floor(F.col("_line") / F.lit(DEFAULT.bucket_rows))
     slices = F.coalesce(F.floor(F.col("_back") / F.lit(DEFAULT.bucket_ms)), untimed)
-    steps = with_previous(back, ["export_id"], ["_back", "_line"], slices, "_back", "_next", copies=True)
+    steps = with_previous(back, ["export_id"], ["_back", "_line"], slices, "_back", "_next", copies=True, tasks=tasks)
     lasted = F.col("_back") - F.col("_next")
     run = F.round(F.col("speed_kmh") * 1000).cast("long") * F.when(lasted <= LOST_MS, lasted).otherwise(0)
     return steps.select("*", (-F.col("_back")).alias("ms"), run.alias("run")).drop("_back", "_line", "_next")
 
 
-def run_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``export_id, ms, speed_kmh, run``: complete samples with the distance run until the next one."""
-    return run_lines(complete_samples(spark, data_dir, copies=True)).select("export_id", "ms", "speed_kmh", "run")
-
-
 def session_workload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per session's current export: distance, fast running, top speed, load, heart rate, sprints."""
     readings = ("odometer", "player_load", "heart_rate")
@@ -173,8 +168,11 @@ def peak_running_periods(spark: SparkSession, data_dir: str, minutes: tuple[int,
     """
     width = max(minutes) * 60_000
     own = F.floor(F.col("ms") / width)
-    s = run_samples(spark, data_dir).select("export_id", "ms", "run", own.alias("_own"))
+    tasks = common.sample_tasks(spark, data_dir)
+    s = run_lines(complete_samples(spark, data_dir, copies=True), tasks).select("export_id", "ms", "run", own.alias("_own"))
     s = s.withColumn("_slice", F.explode(F.array(F.col("_own"), F.col("_own") - 1)))
+    # Each sample stands in two slices and marks the end of a period of each length.
+    s = s.repartition(tasks * len(minutes), "export_id", "_slice")
     earlier = Window.partitionBy("export_id", "_slice").orderBy("ms").rangeBetween(Window.unboundedPreceding, -1)
     s = s.withColumn("_before", F.coalesce(F.sum("run").over(earlier), F.lit(0)))
 
