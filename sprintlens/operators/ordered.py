@@ -63,23 +63,25 @@ def with_row_number(
     bucket: Column,
     out: str = "row_no",
     copies: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: 1, 2, ... per ``keys`` in ``order``, without one task per key.
 
     ``bucket`` must not decrease along ``order``. Rows are numbered within
     each (keys, bucket); a running sum of the slice sizes per key gives each
-    slice its offset. ``copies`` is that of :func:`with_previous`.
+    slice its offset. ``copies`` and ``tasks`` are those of :func:`with_previous`.
     """
     local = df.withColumn("_key", F.struct(*keys)).withColumn("_b", F.coalesce(bucket, F.lit(0)))
+    if copies or tasks:
+        local = _together(local, tasks, "_key", "_b")
     if copies:
-        local = local.repartition("_key", "_b").dropDuplicates(["_key", "_b", *order])
+        local = local.dropDuplicates(["_key", "_b", *order])
     w = Window.partitionBy("_key", "_b").orderBy(*order)
     local = local.withColumn("_r", F.row_number().over(w))
     sizes = local.groupBy("_key", "_b").agg(F.count(F.lit(1)).alias("_n"))
     ws = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_key", "_b", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset")
-    ).repartition("_key", "_b")
+    offsets = sizes.select("_key", "_b", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset"))
+    offsets = _together(offsets, tasks, "_key", "_b")
     joined = local.join(offsets, on=["_key", "_b"], how="inner")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_r")).cast("long").alias(out))
 

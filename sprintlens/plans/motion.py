@@ -31,17 +31,18 @@ def thousandths(kmh: Column) -> Column:
     return F.round(kmh * 1000).cast("long")
 
 
-def cleaned_samples(samples: DataFrame) -> DataFrame:
+def cleaned_samples(samples: DataFrame, tasks: int) -> DataFrame:
     """Add ``row_no`` (by time, then seq)``, is_spike`` and ``clean_kmh`` to complete samples.
 
     A speed is compared with the median of five samples around it (the lower
     middle one near an export's ends). Numbered rows are cut into slices that
     share two rows at each border, so results do not depend on the slices.
+    They are dealt to so many ``tasks``.
     """
     rows = samples.withColumn("ms", epoch_ms(F.col("ts")))
     slices = F.floor(F.col("ms") / F.lit(DEFAULT.bucket_ms))
-    rows = with_row_number(rows, ["export_id"], ["ms", "seq"], slices, copies=True)
-    rows = in_slices(rows, "row_no", DEFAULT.bucket_rows, NEAR_ROWS, NEAR_ROWS)
+    rows = with_row_number(rows, ["export_id"], ["ms", "seq"], slices, copies=True, tasks=tasks)
+    rows = in_slices(rows, "row_no", DEFAULT.bucket_rows, NEAR_ROWS, NEAR_ROWS).repartition(tasks, "export_id", "slice")
     near = Window.partitionBy("export_id", "slice").orderBy("row_no").rowsBetween(-NEAR_ROWS, NEAR_ROWS)
     rows = rows.withColumn("near", F.sort_array(F.collect_list("speed_kmh").over(near))).where("not guest")
     rows = rows.withColumn("median", F.element_at("near", F.expr("(size(near) + 1) div 2").cast("int")))
@@ -52,7 +53,7 @@ def cleaned_samples(samples: DataFrame) -> DataFrame:
 
 def speed_spike_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete sample, with one-sample speed spikes replaced by the median around them."""
-    found = cleaned_samples(complete_samples(spark, data_dir, copies=True))
+    found = cleaned_samples(complete_samples(spark, data_dir, copies=True), common.sample_tasks(spark, data_dir))
     return found.select("export_id", "seq", "ts", "speed_kmh", "is_spike", "clean_kmh")
 
 
@@ -63,7 +64,8 @@ def acceleration_efforts(spark: SparkSession, data_dir: str) -> DataFrame:
     most a second before it. Stretches are told apart by the difference of two
     row numbers: among all samples, and among those of the same kind.
     """
-    rows = cleaned_samples(complete_samples(spark, data_dir, copies=True))
+    tasks = common.sample_tasks(spark, data_dir)
+    rows = cleaned_samples(complete_samples(spark, data_dir, copies=True), tasks)
     speed = thousandths(F.col("clean_kmh")).alias("speed")
     rows = in_slices(rows.select("export_id", "ms", "seq", "row_no", speed), "ms", DEFAULT.bucket_ms, MOST_SPAN_MS)
     earlier = Window.partitionBy("export_id", "slice").orderBy("ms").rangeBetween(-MOST_SPAN_MS, -LEAST_SPAN_MS)

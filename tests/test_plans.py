@@ -68,6 +68,7 @@ def test_ordered_samples_are_scanned_and_shuffled_once(spark):
 IN_ORDER = [
     motion.regular_samples,
     workload.peak_running_periods,
+    motion.speed_spike_filter,
 ]
 
 
