@@ -42,7 +42,8 @@ def sprint_speed_zones(spark: SparkSession, data_dir: str, zones: dict[str, floa
     s = complete_samples(spark, data_dir, copies=True).withColumn("_ms", epoch_ms(F.col("ts")))
     s = s.select("export_id", "seq", "_ms", F.struct("_ms", "speed_kmh").alias("_now"))
     slices = F.floor(F.col("_ms") / F.lit(DEFAULT.bucket_ms))
-    steps = with_previous(s, ["export_id"], ["_ms", "seq"], slices, "_now", "_before", copies=True)
+    tasks = common.sample_tasks(spark, data_dir)
+    steps = with_previous(s, ["export_id"], ["_ms", "seq"], slices, "_now", "_before", copies=True, tasks=tasks)
     lasted = F.col("_ms") - F.col("_before._ms")
     spent = (
         steps.where(lasted <= LOST_MS)
@@ -85,7 +86,7 @@ def known(column: str) -> Column:
 TIMELESS_SLICE = 1 << 40
 
 
-def run_lines(samples: DataFrame, tasks: int | None = None) -> DataFrame:
+def run_lines(samples: DataFrame, tasks: int) -> DataFrame:
     """Typed lines, each once, with ``ms`` and ``run``, the distance run until the next complete sample.
 
     ``run`` counts in :data:`UNITS_PER_METRE`, and is 0 for the last sample and
@@ -106,7 +107,7 @@ def run_lines(samples: DataFrame, tasks: int | None = None) -> DataFrame:
 def session_workload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per session's current export: distance, fast running, top speed, load, heart rate, sprints."""
     readings = ("odometer", "player_load", "heart_rate")
-    lines = run_lines(typed_samples(common.tracker(spark, data_dir), extra=readings, copies=True))
+    lines = run_lines(typed_samples(common.tracker(spark, data_dir), extra=readings, copies=True), common.sample_tasks(spark, data_dir))
 
     def metres_from(kmh: float) -> Column:
         return F.sum(F.when(F.col("speed_kmh") >= kmh, F.col("run")).otherwise(0)) / UNITS_PER_METRE

@@ -69,6 +69,7 @@ IN_ORDER = [
     motion.regular_samples,
     workload.peak_running_periods,
     motion.speed_spike_filter,
+    workload.sprint_speed_zones,
 ]
 
 
@@ -83,6 +84,15 @@ def test_more_samples_get_more_tasks(spark, monkeypatch, query):
     assert all(int(tasks) >= least and kind == "REPARTITION_BY_NUM" for tasks, kind in by_slice), by_slice
 
 
+def test_workload_lines_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_SAMPLES", 50)
+    d = data_dir("0.001")
+    least = common.tracker(spark, d).count() / 50
+    plan = _executed(workload.session_workload_report(spark, d))
+    dealt = re.findall(r"_b#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and all(int(tasks) >= least for tasks in dealt)
+
+
 def test_repeated_lines_are_counted_in_one_scan(spark):
     assert _executed(samples.duplicate_sample_rows(spark, data_dir("0.001"))).count("FileScan parquet") == 1
 
