@@ -27,7 +27,8 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     ms = serial_to_epoch_ms(F.col("excel_timestamp")).alias("ms")
     rows = common.tracker(spark, data_dir).select("export_id", "seq", ms, "latitude", "longitude")
     rows = rows.where(F.col("ms").isNotNull() & known("latitude") & known("longitude"))
-    rows = in_slices(rows, "ms", DEFAULT.bucket_ms, after=HELD_MS).repartition("export_id", "slice")
+    rows = in_slices(rows, "ms", DEFAULT.bucket_ms, after=HELD_MS)
+    rows = rows.repartition(common.sample_tasks(spark, data_dir), "export_id", "slice")
     return rows.dropDuplicates(["export_id", "slice", "seq"])
 
 
@@ -58,7 +59,7 @@ def pitch_axes(rows: DataFrame) -> DataFrame:
 
 def in_metres(rows: DataFrame, axes: DataFrame) -> DataFrame:
     """Add ``north`` and ``east``, metres from the export's mean position, and the axes' columns."""
-    rows = rows.join(axes, "export_id")
+    rows = rows.join(F.broadcast(axes), "export_id")  # one row per export, so samples stay where they are
     return rows.withColumns(
         {
             "north": (F.col("latitude") - F.col("mean_latitude")) * DEGREE_M,
@@ -69,11 +70,11 @@ def in_metres(rows: DataFrame, axes: DataFrame) -> DataFrame:
 
 def pitch_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time that each export's player spent in every 5 m cell of the pitch."""
-    rows = positions(spark, data_dir)
+    placed = positions(spark, data_dir)
     order = Window.partitionBy("export_id", "slice").orderBy("ms", "seq")
     held = F.lead("ms").over(order) - F.col("ms")
-    rows = rows.withColumn("held", F.when(held <= HELD_MS, held).otherwise(0))
-    rows = in_metres(rows.where("not guest"), pitch_axes(positions(spark, data_dir)))
+    rows = placed.withColumn("held", F.when(held <= HELD_MS, held).otherwise(0))
+    rows = in_metres(rows.where("not guest"), pitch_axes(placed))
     along = F.col("east") * F.col("axis_e") + F.col("north") * F.col("axis_n")
     across = F.col("north") * F.col("axis_e") - F.col("east") * F.col("axis_n")
     cells = [F.round(metres / CELL_M).cast("int").alias(name) for name, metres in (("along", along), ("across", across))]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sprintlens.plans import common, motion, presented, samples, sessions, sprints, workload
+from sprintlens.plans import common, motion, pitch, presented, samples, sessions, sprints, workload
 from tests.conftest import data_dir
 
 
@@ -70,6 +70,7 @@ IN_ORDER = [
     workload.peak_running_periods,
     motion.speed_spike_filter,
     workload.sprint_speed_zones,
+    pitch.pitch_heatmap,
 ]
 
 
