@@ -68,6 +68,7 @@ def acceleration_efforts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cleaned_samples(complete_samples(spark, data_dir, copies=True), tasks)
     speed = thousandths(F.col("clean_kmh")).alias("speed")
     rows = in_slices(rows.select("export_id", "ms", "seq", "row_no", speed), "ms", DEFAULT.bucket_ms, MOST_SPAN_MS)
+    rows = rows.repartition(tasks, "export_id", "slice")
     earlier = Window.partitionBy("export_id", "slice").orderBy("ms").rangeBetween(-MOST_SPAN_MS, -LEAST_SPAN_MS)
     rows = rows.withColumn("past", F.max(F.struct("ms", "seq", "speed")).over(earlier)).where("not guest and past is not null")
     change, span = F.col("speed") - F.col("past.speed"), F.col("ms") - F.col("past.ms")
@@ -77,7 +78,7 @@ def acceleration_efforts(spark: SparkSession, data_dir: str) -> DataFrame:
     strength = F.abs(change) * 10 / (span * 36)
     rows = rows.where(hard).select("export_id", "ms", "row_no", kind.alias("kind"), strength.alias("strength"))
     slices = F.floor(F.col("row_no") / F.lit(DEFAULT.bucket_rows))
-    rows = with_row_number(rows, ["export_id", "kind"], ["row_no"], slices, "kind_no")
+    rows = with_row_number(rows, ["export_id", "kind"], ["row_no"], slices, "kind_no", tasks=tasks)
     efforts = rows.groupBy("export_id", "kind", F.col("row_no") - F.col("kind_no")).agg(
         F.min("row_no").alias("first"), F.min("ms").alias("start"), F.max("ms").alias("end"), F.max("strength").alias("peak_ms2")
     )

@@ -71,6 +71,7 @@ IN_ORDER = [
     motion.speed_spike_filter,
     workload.sprint_speed_zones,
     pitch.pitch_heatmap,
+    motion.acceleration_efforts,
 ]
 
 
