@@ -115,6 +115,7 @@ def signal_gaps(spark: SparkSession, data_dir: str, min_gap_ms: int = 1000) -> D
         "ts",
         "gap_start",
         copies=True,
+        tasks=common.sample_tasks(spark, data_dir),
     )
     return (
         prev.withColumn("gap_ms", elapsed_ms(F.col("gap_start"), F.col("ts")))
