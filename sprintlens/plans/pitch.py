@@ -86,7 +86,7 @@ def places_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
     ms = serial_to_epoch_ms(F.col("excel_timestamp"))
     start = common.tracker(spark, data_dir).groupBy("export_id").agg(F.min(ms).alias("start"))
     rows = positions(spark, data_dir)
-    placed = in_metres(rows.where("not guest"), pitch_axes(rows)).join(start, "export_id")
+    placed = in_metres(rows.where("not guest"), pitch_axes(rows).join(start, "export_id"))
     second = F.floor((F.col("ms") - F.col("start")) / 1000).alias("second")
     first = placed.groupBy("export_id", second).agg(F.min_by(F.struct("north", "east"), F.struct("ms", "seq")).alias("at"))
     return first.select("export_id", "second", "at.*")

@@ -53,3 +53,6 @@ def test_encounters_equal_all_pairs(spark):
     table = spark.createDataFrame(places, "team string, export_id long, player_id long, second long, north double, east double")
     found = {(r.export_a, r.export_b): (r.n_seconds, r.first_second, r.closest_m) for r in encounters(table).collect()}
     assert found == {k: (len(v), min(s for s, _ in v), pytest.approx(min(m for _, m in v))) for k, v in want.items()}
+    dealt = encounters(table, tasks=300)
+    assert sorted(dealt.collect()) == sorted(encounters(table).collect())
+    assert ", 300), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()

@@ -72,6 +72,7 @@ IN_ORDER = [
     workload.sprint_speed_zones,
     pitch.pitch_heatmap,
     motion.acceleration_efforts,
+    pitch.places_by_second,
     samples.signal_gaps,
 ]
 
