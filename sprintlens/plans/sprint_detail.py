@@ -24,7 +24,8 @@ def timed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``export_id, seq, ms, slice`` and further columns of every stored line with a time."""
     raw = common.tracker(spark, data_dir)
     lines = raw.select("export_id", "seq", serial_to_epoch_ms(F.col("excel_timestamp")).alias("ms"), *columns)
-    return lines.where("ms is not null").withColumn("slice", time_slice(F.col("ms")))
+    lines = lines.where("ms is not null").withColumn("slice", time_slice(F.col("ms")))
+    return lines.repartition(common.sample_tasks(spark, data_dir), "export_id", "slice")
 
 
 def known(column: str) -> Column:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sprintlens.plans import common, motion, pitch, presented, samples, sessions, sprints, workload
+from sprintlens.plans import common, motion, pitch, presented, samples, sessions, sprint_detail, sprints, workload
 from tests.conftest import data_dir
 
 
@@ -73,6 +73,7 @@ IN_ORDER = [
     pitch.pitch_heatmap,
     motion.acceleration_efforts,
     pitch.places_by_second,
+    sprint_detail.timed_lines,
     samples.signal_gaps,
 ]
 
