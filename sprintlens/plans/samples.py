@@ -94,7 +94,14 @@ def out_of_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports whose times run backward in file order, with the count and largest drop."""
     s = _timed(spark, data_dir).drop("ts")
     prev = with_previous(
-        s, ["export_id"], ["seq"], F.floor(F.col("seq") / F.lit(DEFAULT.bucket_rows)), "_ms", "_prev", copies=True
+        s,
+        ["export_id"],
+        ["seq"],
+        F.floor(F.col("seq") / F.lit(DEFAULT.bucket_rows)),
+        "_ms",
+        "_prev",
+        copies=True,
+        tasks=common.sample_tasks(spark, data_dir),
     )
     back = prev.where(F.col("_ms") < F.col("_prev"))
     return back.groupBy("export_id").agg(

@@ -75,6 +75,7 @@ IN_ORDER = [
     pitch.places_by_second,
     sprint_detail.timed_lines,
     samples.signal_gaps,
+    samples.out_of_order_exports,
 ]
 
 
