@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.config import DEFAULT
@@ -32,6 +32,11 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.dropDuplicates(["export_id", "slice", "seq"])
 
 
+def mean_degrees(column: str) -> Column:
+    """The mean, summed in exact decimals: the same in whatever order rows are added."""
+    return F.avg(F.col(column).try_cast("decimal(30,14)")).cast("double")
+
+
 def pitch_axes(rows: DataFrame) -> DataFrame:
     """Per export: its mean position, metres of a degree of longitude, and the long axis.
 
@@ -40,8 +45,8 @@ def pitch_axes(rows: DataFrame) -> DataFrame:
     rather than south-west.
     """
     means = rows.where("not guest").groupBy("export_id").agg(
-        F.avg("latitude").alias("mean_latitude"),
-        F.avg("longitude").alias("mean_longitude"),
+        mean_degrees("latitude").alias("mean_latitude"),
+        mean_degrees("longitude").alias("mean_longitude"),
         F.var_pop("latitude").alias("var_n"),
         F.var_pop("longitude").alias("var_e"),
         F.covar_pop("latitude", "longitude").alias("both"),
@@ -101,8 +106,8 @@ POSITIONS_CTE = """positions AS (
   WHERE t.ts IS NOT NULL AND r.latitude IS NOT NULL AND NOT isnan(r.latitude)
     AND r.longitude IS NOT NULL AND NOT isnan(r.longitude)
 ), metres AS (
-  SELECT *, (latitude - avg(latitude) OVER e) * 111320 AS north,
-    (longitude - avg(longitude) OVER e) * 111320 * cos(radians(avg(latitude) OVER e)) AS east
+  SELECT *, (latitude - favg(latitude) OVER e) * 111320 AS north,
+    (longitude - favg(longitude) OVER e) * 111320 * cos(radians(favg(latitude) OVER e)) AS east
   FROM positions WINDOW e AS (PARTITION BY export_id)
 )"""
 
